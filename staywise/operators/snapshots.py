@@ -208,7 +208,8 @@ def with_tenure(df: DataFrame, register: DataFrame, anchors: Sequence[int] = ANC
     reg = registration_by_anchor(register, anchors)
     tenure = F.col("anchor") - F.col("register_day")
     if cap is not None:
-        tenure = F.least(tenure, F.lit(cap))
+        # least() skips NULLs, so an unregistered user would get the cap without the guard.
+        tenure = F.when(tenure.isNotNull(), F.least(tenure, F.lit(cap)))
     return df.join(reg, ["anchor", "user_id"], "left").withColumn("tenure", tenure)
 
 
