@@ -1,0 +1,227 @@
+"""Boosted-tree learning with ``pyspark.ml``: fit, score, early stopping, validation.
+
+Models are ``GBTClassifier`` pipelines over a fixed, ordered feature list.
+P(active) is the probability of class 1.
+
+Early stopping follows validation AUC round by round. MLlib reports each row's
+leaf in every tree (``leafCol``); with the trees' leaf values, the margin after
+every round is a cumulative sum over trees, computed for all rounds in one
+distributed pass. The AUC of each round is then one grouped aggregation, and
+only the curve (one row per round) reaches the driver. Because a boosted
+model's first r trees do not depend on how many trees follow, a longer fit
+extends the same curve; fitting stops once the best round is followed by
+``patience`` rounds without improvement.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from staywise.config import SEED, THRESHOLD
+from staywise.operators.metrics import f1_expr, roc_auc
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    """Booster settings; the defaults fit the main model."""
+
+    rounds: int = 100
+    max_depth: int = 5
+    step_size: float = 0.1
+    subsampling: float = 1.0
+    feature_subset: str = "all"
+    seed: int = SEED
+    min_instances: int = 1
+
+    def classifier(self, leaf_col: str | None = None) -> GBTClassifier:
+        gbt = GBTClassifier(
+            featuresCol="features",
+            labelCol="label",
+            maxIter=self.rounds,
+            maxDepth=self.max_depth,
+            stepSize=self.step_size,
+            subsamplingRate=self.subsampling,
+            featureSubsetStrategy=self.feature_subset,
+            minInstancesPerNode=self.min_instances,
+            seed=self.seed,
+        )
+        if leaf_col:
+            gbt.setLeafCol(leaf_col)
+        return gbt
+
+
+def fit_boosted(train: DataFrame, features: Sequence[str], params: BoostParams = BoostParams()) -> PipelineModel:
+    """Fit assembler + booster on rows with a non-NULL label."""
+    rows = train.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), params.classifier()])
+    return pipeline.fit(rows)
+
+
+def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("anchor", "user_id")) -> DataFrame:
+    """``keep`` columns plus ``score`` = P(label 1)."""
+    out = model.transform(df)
+    return out.select(*keep, vector_to_array("probability")[1].alias("score"))
+
+
+def booster(model: PipelineModel) -> GBTClassificationModel:
+    return model.stages[-1]
+
+
+# Per-round margins ----------------------------------------------------------------------
+
+_PREDICT = re.compile(r"Predict: ([-+0-9.eE]+|NaN|-?Infinity)")
+
+
+def leaf_values(gbt: GBTClassificationModel) -> list[list[float]]:
+    """Each tree's leaf predictions, leaves numbered left to right as in ``leafCol``."""
+    text = gbt.toDebugString
+    chunks = re.split(r"\n\s*Tree \d+ \(weight [^)]*\):\n", "\n" + text.split("\n", 1)[1])
+    trees = [c for c in chunks if "Predict:" in c]
+    return [[float(v) for v in _PREDICT.findall(chunk)] for chunk in trees]
+
+
+def staged_margins(
+    model: PipelineModel, df: DataFrame, keep: Sequence[str], rounds: int | None = None
+) -> DataFrame:
+    """Rows (keep..., round, margin): the margin after each of the first ``rounds`` trees."""
+    gbt = booster(model)
+    values = leaf_values(gbt)
+    weights = list(gbt.treeWeights)
+    m = len(values) if rounds is None else min(rounds, len(values))
+    leaves_model = gbt.copy()
+    leaves_model.setLeafCol("_leaves")
+    assembled = model.stages[0].transform(df)
+    with_leaves = leaves_model.transform(assembled).select(*keep, vector_to_array("_leaves").alias("_lv"))
+    table = F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in values[:m]])
+    w = F.array(*[F.lit(float(x)) for x in weights[:m]])
+    contrib = F.transform(
+        F.sequence(F.lit(1), F.lit(m)),
+        lambda i: F.element_at(w, i) * F.element_at(F.element_at(table, i), F.element_at("_lv", i).cast("int") + 1),
+    )
+    exploded = with_leaves.select(*keep, F.posexplode(contrib).alias("_pos", "_c"))
+    running = Window.partitionBy(*keep).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return exploded.select(*keep, (F.col("_pos") + 1).alias("round"), F.sum("_c").over(running).alias("margin"))
+
+
+def probability_from_margin(margin: Column) -> Column:
+    """P(label 1) of MLlib's logistic-loss booster: 1 / (1 + exp(-2 * margin))."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
+
+
+def scores_at_round(model: PipelineModel, df: DataFrame, rounds: int, keep: Sequence[str] = ("anchor", "user_id")) -> DataFrame:
+    """P(label 1) from the first ``rounds`` trees only."""
+    staged = staged_margins(model, df, keep, rounds).where(F.col("round") == rounds)
+    return staged.select(*keep, probability_from_margin(F.col("margin")).alias("score"))
+
+
+def auc_curve(model: PipelineModel, valid: DataFrame, keep: Sequence[str] = ("anchor", "user_id")) -> list[tuple[int, float]]:
+    """Validation AUC after every round, as (round, auc) pairs ordered by round."""
+    staged = staged_margins(model, valid.select(*keep, "label", *model.stages[0].getInputCols()), list(keep) + ["label"])
+    curve = roc_auc(staged, ["round"], score="margin").select("round", "auc").orderBy("round")
+    return [(int(r["round"]), float(r["auc"]) if r["auc"] is not None else float("nan")) for r in curve.collect()]
+
+
+@dataclass
+class EarlyStopped:
+    model: PipelineModel
+    best_round: int
+    best_auc: float
+    rounds: int
+    curve: list[tuple[int, float]]
+
+
+def fit_early_stopping(
+    train: DataFrame,
+    valid: DataFrame,
+    features: Sequence[str],
+    params: BoostParams = BoostParams(),
+    max_rounds: int = 2000,
+    patience: int = 150,
+    keep: Sequence[str] = ("anchor", "user_id"),
+) -> EarlyStopped:
+    """Grow trees until validation AUC has not improved for ``patience`` rounds.
+
+    best_round is the earliest round with the highest AUC among the rounds
+    grown; the rounds grown stop ``patience`` rounds after it or at
+    ``max_rounds``.
+    """
+    fitted = min(max_rounds, patience + 50)
+    valid = valid.where(F.col("label").isNotNull())
+    while True:
+        model = fit_boosted(train, features, replace(params, rounds=fitted))
+        grown = len(booster(model).trees)
+        curve = auc_curve(model, valid, keep)
+        best_round, best_auc = 1, float("-inf")
+        for r, auc in curve:
+            if auc > best_auc:
+                best_round, best_auc = r, auc
+        stop_at = min(max_rounds, best_round + patience)
+        if stop_at <= grown or grown < fitted or fitted >= max_rounds:
+            rounds = min(stop_at, grown)
+            curve = [(r, a) for r, a in curve if r <= rounds]
+            return EarlyStopped(model, best_round, best_auc, rounds, curve)
+        fitted = min(max_rounds, stop_at + patience // 3)
+
+
+# Validation -------------------------------------------------------------------------------
+
+
+def feature_importances(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]]:
+    imp = booster(model).featureImportances.toArray()
+    return list(zip(features, [float(x) for x in imp]))
+
+
+def _fold_result(
+    data: DataFrame, fold: int, features: Sequence[str], params: BoostParams, max_rounds: int, patience: int, threshold: float
+) -> dict:
+    train = data.where(F.col("fold") != fold)
+    valid = data.where(F.col("fold") == fold)
+    fit = fit_early_stopping(train, valid, features, params, max_rounds, patience)
+    scored = scores_at_round(fit.model, valid, fit.best_round).join(valid.select("anchor", "user_id", "label"), ["anchor", "user_id"])
+    y = F.col("label") == 1
+    pred = F.col("score") >= F.lit(threshold)
+    counts = scored.agg(
+        F.count_if(pred & y).alias("tp"), F.count_if(pred & ~y).alias("fp"), F.count_if(~pred & y).alias("fn")
+    ).select(f1_expr(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1")).first()
+    return {
+        "fold": fold,
+        "auc": fit.best_auc,
+        "f1": float(counts["f1"]),
+        "best_round": fit.best_round,
+        "importances": feature_importances(fit.model, features),
+    }
+
+
+def cross_validate(
+    data: DataFrame,
+    features: Sequence[str],
+    params: BoostParams = BoostParams(),
+    folds: int = 10,
+    max_rounds: int = 2000,
+    patience: int = 150,
+    threshold: float = THRESHOLD,
+    parallelism: int = 4,
+) -> list[dict]:
+    """Per fold of ``data`` (which carries a ``fold`` column): AUC, F1, best round, importances.
+
+    Fold fits are independent Spark jobs and run concurrently from a small
+    driver thread pool, as ``CrossValidator(parallelism=...)`` does.
+    """
+    data = data.cache()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [
+            pool.submit(_fold_result, data, k, features, params, max_rounds, patience, threshold) for k in range(folds)
+        ]
+        results = [f.result() for f in futures]
+    data.unpersist()
+    return sorted(results, key=lambda r: r["fold"])
