@@ -155,7 +155,8 @@ def fit_early_stopping(
     grown; the rounds grown stop ``patience`` rounds after it or at
     ``max_rounds``.
     """
-    fitted = min(max_rounds, patience + 50)
+    # One fit of twice the patience usually covers the best round and the rounds after it.
+    fitted = min(max_rounds, 2 * patience)
     valid = valid.where(F.col("label").isNotNull())
     while True:
         model = fit_boosted(train, features, replace(params, rounds=fitted))

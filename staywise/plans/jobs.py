@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from staywise.config import ALT_RUN, ANCHORS, BASE_RUN, FOREST_RUN, TOP_K
 from staywise.operators import distinct_stats, log_tables, metrics, scores, snapshots, user_stats
+from staywise.plans import features
 from staywise.sources.raw_lines import parse_raw_lines
+from staywise.session import work_path
+from staywise.sources.sinks import write_table
 from staywise.sources.tables import read_logs, read_table
 
 LABELLED = ANCHORS[:2]
@@ -24,8 +27,39 @@ LABELLED = ANCHORS[:2]
 
 
 def rolling_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled cohorts (anchor, user_id, label) of the snapshots at days 17, 24 and 31."""
-    return snapshots.rolling_cohorts(read_logs(spark, tables_dir))
+    """Labelled cohorts (anchor, user_id, label) of the snapshots at days 17, 24 and 31.
+
+    The cohort table is written partitioned by anchor under the session's
+    checkpoint folder and read back from there.
+    """
+    written = write_cohorts(spark, tables_dir, work_path(spark, "rolling_cohorts"))
+    return written.select(F.col("anchor").cast("int"), "user_id", "label")
+
+
+def write_cohorts(spark: SparkSession, tables_dir: str, out_dir: str, anchors=ANCHORS) -> DataFrame:
+    """Write the labelled cohorts of ``anchors`` partitioned by anchor and return the written table.
+
+    Only the partitions of the given anchors are replaced, so rerunning one
+    snapshot never appends duplicates or touches the others.
+    """
+    cohorts = snapshots.rolling_cohorts(read_logs(spark, tables_dir), anchors)
+    write_table(cohorts, out_dir, partition_by=["anchor"])
+    return spark.read.parquet(out_dir)
+
+
+def features_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled cohort of each snapshot plus 71 whole-window and trend features."""
+    return features.features_v1(read_logs(spark, tables_dir))
+
+
+def features_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled cohort of each snapshot plus 116 multi-lookback features."""
+    return features.features_v2(read_logs(spark, tables_dir))
+
+
+def features_v3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled cohort of each snapshot plus 170 day-sequence, weighted and diversity features."""
+    return features.features_v3(read_logs(spark, tables_dir))
 
 
 def registration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,11 @@ The labelled snapshots (anchors 17 and 24) train, the anchor-31 cohort is
 scored. Feature tables are checkpointed into the session's checkpoint folder
 before fitting, so every model fit and every fold reads a short lineage, and a
 lost executor recomputes from the checkpoint instead of from the raw logs.
+
+Each job returns its result as a DataFrame and also writes the files a run
+leaves behind (score files, id lists, reports) under a fresh folder of the
+session's checkpoint directory; the ``*_to`` variants take that folder as an
+argument.
 """
 
 from __future__ import annotations
@@ -15,10 +20,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.config import ANCHORS, SEED, THRESHOLD, TOP_FRACTION, TOP_K
+from staywise.config import ANCHORS, SEED, THRESHOLD, TOP_FRACTION
 from staywise.models import boosting as B
 from staywise.models.folds import random_holdout, stratified_folds
 from staywise.operators import metrics, scores
+from staywise.operators.reports import importance_report, metric_summary
+from staywise.operators.snapshots import rolling_cohorts
 from staywise.plans import features as FT
 from staywise.session import ensure_checkpoint_dir, work_path
 from staywise.sources import sinks
@@ -27,9 +34,12 @@ from staywise.sources.tables import read_logs
 TRAIN_ANCHORS = ANCHORS[:2]
 SCORE_ANCHOR = ANCHORS[-1]
 BAG_SEEDS = tuple(range(2018, 2028))
+KEYS = ["anchor", "user_id"]
 
 # Second booster configuration of the two-model ensemble: shallower, slower, sampled.
 ALT_PARAMS = B.BoostParams(rounds=100, max_depth=3, step_size=0.05, subsampling=0.8, seed=SEED)
+# Bagging members sample 0.9 of the rows and of the features.
+BAG_PARAMS = B.BoostParams(subsampling=0.9, feature_subset="0.9")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -52,63 +62,81 @@ def _scoring(table: DataFrame) -> DataFrame:
     return table.where(F.col("anchor") == SCORE_ANCHOR)
 
 
+def _importances(model, features, run_id: str) -> DataFrame:
+    """Importances of one model as (run_id, fold, feature, gain) rows for ``importance_report``."""
+    spark = SparkSession.getActiveSession()
+    rows = [(run_id, 0, name, value) for name, value in B.feature_importances(model, features)]
+    return spark.createDataFrame(rows, "run_id STRING, fold INT, feature STRING, gain DOUBLE")
+
+
 # Scores and selections ---------------------------------------------------------------------
 
 
 def boosted_scores_of(table: DataFrame, features=FT.MAIN_FEATURES, params: B.BoostParams = B.BoostParams()) -> DataFrame:
+    """(user_id, score) of the anchor-31 cohort from a booster fitted on anchors 17 and 24."""
     model = B.fit_boosted(_train(table), features, params)
     return B.score(model, _scoring(table), keep=["user_id"])
 
 
-def boosted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """P(active) for every anchor-31 cohort user, from boosted trees trained on anchors 17 and 24."""
-    return boosted_scores_of(feature_table(spark, tables_dir, 1))
+def boosted_scores_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    scored = checkpointed(boosted_scores_of(feature_table(spark, tables_dir, 1)))
+    sinks.write_scores(scored, os.path.join(out_dir, "scores"))
+    return scored
 
 
-def predict_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Anchor-31 users whose predicted probability of returning is at least 0.396."""
-    scored = boosted_scores(spark, tables_dir)
-    return scored.where(F.col("score") >= F.lit(THRESHOLD)).select("user_id")
+def boosted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """P(active) for every anchor-31 cohort user, from boosted trees trained on anchors 17 and 24."""
+    return boosted_scores_to(spark, tables_dir, work_path(spark, "boosted_scores"))
 
 
-def run_prediction(spark: SparkSession, tables_dir: str, out_dir: str, folds: int = 10, parallelism: int = 4) -> dict:
-    """The whole selection run, with its files.
+def run_prediction(spark: SparkSession, tables_dir: str, out_dir: str, folds: int = 10, parallelism: int = 5) -> DataFrame:
+    """The whole selection run, with its files; returns the selected users.
 
     Writes the labelled feature table partitioned by anchor, the scores with a
     header, the selected ids one per line, and a cross-validation report of AUC
-    and F1 at 0.396 per fold. Returns the paths.
+    and F1 at 0.396 per fold with the importances summed over the folds.
     """
     table = feature_table(spark, tables_dir, 1)
-    paths = {k: os.path.join(out_dir, k) for k in ("features", "scores", "selected", "validation", "importances")}
-    sinks.write_table(table, paths["features"], partition_by=["anchor"])
-    scored = boosted_scores_of(table)
-    sinks.write_scores(scored, paths["scores"])
-    sinks.write_id_list(scored.where(F.col("score") >= F.lit(THRESHOLD)), paths["selected"])
+    sinks.write_table(table, os.path.join(out_dir, "features"), partition_by=["anchor"])
+    scored = checkpointed(boosted_scores_of(table))
+    sinks.write_scores(scored, os.path.join(out_dir, "scores"))
+    selected = scored.where(F.col("score") >= F.lit(THRESHOLD)).select("user_id")
+    sinks.write_id_list(selected, os.path.join(out_dir, "selected"))
     report, importances = cross_validation_report(spark, table, folds=folds, parallelism=parallelism)
-    sinks.write_csv(report, paths["validation"])
-    sinks.write_csv(importances, paths["importances"])
-    return paths
+    sinks.write_csv(report, os.path.join(out_dir, "validation"))
+    sinks.write_csv(importances, os.path.join(out_dir, "importances"))
+    return selected
 
 
-def two_model_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two differently configured boosters on the 42-feature set, blended in logit space."""
+def predict_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anchor-31 users whose predicted probability of returning is at least 0.396."""
+    return run_prediction(spark, tables_dir, work_path(spark, "predict_active_users"))
+
+
+def two_model_ensemble_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     table = feature_table(spark, tables_dir, 1)
     first = boosted_scores_of(table, FT.TWO_MODEL_FEATURES, B.BoostParams())
     second = boosted_scores_of(table, FT.TWO_MODEL_FEATURES, ALT_PARAMS)
-    stacked = first.select(F.lit("first").alias("run_id"), F.lit(SCORE_ANCHOR).alias("anchor"), "user_id", "score").unionByName(
-        second.select(F.lit("second").alias("run_id"), F.lit(SCORE_ANCHOR).alias("anchor"), "user_id", "score")
-    )
-    return scores.logit_blend(stacked, "first", ("second",)).select("user_id", "score")
+    tag = lambda df, run: df.select(F.lit(run).alias("run_id"), F.lit(SCORE_ANCHOR).alias("anchor"), "user_id", "score")
+    stacked = tag(first, "first").unionByName(tag(second, "second"))
+    blended = checkpointed(scores.logit_blend(stacked, "first", ("second",)).select("user_id", "score"))
+    sinks.write_scores(blended, os.path.join(out_dir, "scores"))
+    return blended
 
 
-def seed_bagging_scores(spark: SparkSession, tables_dir: str, seeds=BAG_SEEDS, parallelism: int = 4) -> DataFrame:
-    """Mean P(active) of ten boosters (seeds 2018..2027) sampling 0.9 of rows and features."""
+def two_model_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two differently configured boosters on the 42-feature set, blended in logit space."""
+    return two_model_ensemble_to(spark, tables_dir, work_path(spark, "two_model_ensemble"))
+
+
+def seed_bagging_scores_to(
+    spark: SparkSession, tables_dir: str, out_dir: str, seeds=BAG_SEEDS, parallelism: int = 5
+) -> DataFrame:
     table = feature_table(spark, tables_dir, 1)
     train, test = _train(table).cache(), _scoring(table)
 
     def member(seed: int) -> DataFrame:
-        params = B.BoostParams(seed=seed, subsampling=0.9, feature_subset="0.9")
-        model = B.fit_boosted(train, FT.MAIN_FEATURES, params)
+        model = B.fit_boosted(train, FT.MAIN_FEATURES, replace(BAG_PARAMS, seed=seed))
         return B.score(model, test, keep=["user_id"]).withColumn("seed", F.lit(seed))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -116,10 +144,19 @@ def seed_bagging_scores(spark: SparkSession, tables_dir: str, seeds=BAG_SEEDS, p
     stacked = members[0]
     for m in members[1:]:
         stacked = stacked.unionByName(m)
-    return stacked.groupBy("user_id").agg(F.avg("score").alias("score"))
+    averaged = checkpointed(stacked.groupBy("user_id").agg(F.avg("score").alias("score")))
+    train.unpersist()
+    sinks.write_scores(averaged, os.path.join(out_dir, "scores"))
+    sinks.write_id_list(averaged.where(F.col("score") >= F.lit(THRESHOLD)), os.path.join(out_dir, "selected"))
+    return averaged
 
 
-# Validation -----------------------------------------------------------------------------------
+def seed_bagging_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean P(active) of ten boosters (seeds 2018..2027) sampling 0.9 of rows and features."""
+    return seed_bagging_scores_to(spark, tables_dir, work_path(spark, "seed_bagging_scores"))
+
+
+# Folds and holdouts -------------------------------------------------------------------------
 
 
 def labelled_folds(table: DataFrame, k: int = 10, seed: int = SEED) -> DataFrame:
@@ -128,33 +165,43 @@ def labelled_folds(table: DataFrame, k: int = 10, seed: int = SEED) -> DataFrame
 
 def stratified_folds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled snapshot rows of anchors 17 and 24 dealt into ten label-stratified folds."""
-    from staywise.operators.snapshots import rolling_cohorts
-
     cohorts = rolling_cohorts(read_logs(spark, tables_dir)).where(F.col("anchor").isin(list(TRAIN_ANCHORS)))
     return stratified_folds(cohorts).select("anchor", "user_id", "label", "fold")
 
 
 def random_holdout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anchor-17 labelled cohort with a random fifth held out."""
-    from staywise.operators.snapshots import rolling_cohorts
-
     cohorts = rolling_cohorts(read_logs(spark, tables_dir)).where(F.col("anchor") == TRAIN_ANCHORS[0])
     return random_holdout(cohorts).select("anchor", "user_id", "label", "holdout")
 
 
-def early_stopping_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grow boosted trees on anchor 17 while validation AUC on anchor 24 improves."""
+# Validation -----------------------------------------------------------------------------------
+
+
+def early_stopping_fit_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     table = feature_table(spark, tables_dir, 1)
     train = table.where(F.col("anchor") == TRAIN_ANCHORS[0]).cache()
     valid = table.where(F.col("anchor") == TRAIN_ANCHORS[1]).cache()
     fit = B.fit_early_stopping(train, valid, FT.MAIN_FEATURES)
-    return spark.createDataFrame(
-        [(fit.best_round, fit.best_auc, fit.rounds)], "best_round INT, best_auc DOUBLE, rounds INT"
-    )
+    best = B.scores_at_round(fit.model, valid, fit.best_round).join(valid.select(*KEYS, "label"), KEYS)
+    sinks.write_scores(best.select("user_id", "score"), os.path.join(out_dir, "validation_scores"))
+    train.unpersist()
+    valid.unpersist()
+    return spark.createDataFrame([(fit.best_round, fit.best_auc, fit.rounds)], "best_round INT, best_auc DOUBLE, rounds INT")
+
+
+def early_stopping_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grow boosted trees on anchor 17 while validation AUC on anchor 24 improves."""
+    return early_stopping_fit_to(spark, tables_dir, work_path(spark, "early_stopping_fit"))
 
 
 def cross_validation_report(
-    spark: SparkSession, table: DataFrame, params: B.BoostParams = B.BoostParams(), folds: int = 10, parallelism: int = 4
+    spark: SparkSession,
+    table: DataFrame,
+    params: B.BoostParams = B.BoostParams(),
+    folds: int = 10,
+    parallelism: int = 5,
+    run_id: str = "cv",
 ) -> tuple[DataFrame, DataFrame]:
     """Per-fold (fold, auc, f1, best_round) and importances summed over folds as percentages."""
     data = checkpointed(labelled_folds(table, folds))
@@ -163,33 +210,46 @@ def cross_validation_report(
         [(r["fold"], r["auc"], r["f1"], r["best_round"]) for r in results], "fold INT, auc DOUBLE, f1 DOUBLE, best_round INT"
     )
     gains = spark.createDataFrame(
-        [(r["fold"], name, value) for r in results for name, value in r["importances"]], "fold INT, feature STRING, gain DOUBLE"
+        [(run_id, r["fold"], name, value) for r in results for name, value in r["importances"]],
+        "run_id STRING, fold INT, feature STRING, gain DOUBLE",
     )
-    from staywise.operators.reports import importance_report
+    return report, importance_report(gains)
 
-    importances = importance_report(gains.withColumn("run_id", F.lit("cv")))
-    return report, importances
+
+def cross_validate_boosted_to(spark: SparkSession, tables_dir: str, out_dir: str, parallelism: int = 5) -> DataFrame:
+    report, importances = cross_validation_report(spark, feature_table(spark, tables_dir, 1), parallelism=parallelism)
+    sinks.write_csv(importances, os.path.join(out_dir, "importances"))
+    summary = metric_summary(report.withColumn("run_id", F.lit("cv")).withColumn("seed", F.lit(SEED)))
+    sinks.write_csv(summary, os.path.join(out_dir, "summary"))
+    return report
 
 
 def cross_validate_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-fold stratified validation with early stopping: AUC, F1 at 0.396 and best round per fold."""
-    report, _ = cross_validation_report(spark, feature_table(spark, tables_dir, 1))
-    return report
+    return cross_validate_boosted_to(spark, tables_dir, work_path(spark, "cross_validate_boosted"))
 
 
-def repeated_cv_by_seed(spark: SparkSession, tables_dir: str, seeds=BAG_SEEDS, parallelism: int = 8) -> DataFrame:
-    """Ten-fold validation repeated for model seeds 2018..2027 on the same folds."""
+def repeated_cv_by_seed_to(
+    spark: SparkSession, tables_dir: str, out_dir: str, seeds=BAG_SEEDS, parallelism: int = 5
+) -> DataFrame:
     table = feature_table(spark, tables_dir, 1)
     data = checkpointed(labelled_folds(table, 10))
     rows = []
     for seed in seeds:
-        params = B.BoostParams(seed=seed, subsampling=0.9, feature_subset="0.9")
+        params = replace(BAG_PARAMS, seed=seed)
         for r in B.cross_validate(data, FT.MAIN_FEATURES, params, folds=10, parallelism=parallelism):
             rows.append((seed, r["fold"], r["auc"], r["f1"], r["best_round"]))
-    return spark.createDataFrame(rows, "seed INT, fold INT, auc DOUBLE, f1 DOUBLE, best_round INT")
+    results = spark.createDataFrame(rows, "seed INT, fold INT, auc DOUBLE, f1 DOUBLE, best_round INT")
+    sinks.write_csv(metric_summary(results.withColumn("run_id", F.lit("bagging"))), os.path.join(out_dir, "summary"))
+    return results
 
 
-def out_of_fold_scores(spark: SparkSession, tables_dir: str, k: int = 10, parallelism: int = 4) -> DataFrame:
+def repeated_cv_by_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-fold validation repeated for model seeds 2018..2027 on the same folds."""
+    return repeated_cv_by_seed_to(spark, tables_dir, work_path(spark, "repeated_cv_by_seed"))
+
+
+def out_of_fold_scores(spark: SparkSession, tables_dir: str, k: int = 10, parallelism: int = 5) -> DataFrame:
     """Every labelled row scored by two boosters fitted on the folds that exclude it."""
     table = feature_table(spark, tables_dir, 1)
     data = checkpointed(labelled_folds(table, k)).cache()
@@ -198,18 +258,19 @@ def out_of_fold_scores(spark: SparkSession, tables_dir: str, k: int = 10, parall
         train, held = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
         first = B.score(B.fit_boosted(train, FT.MAIN_FEATURES, B.BoostParams()), held).withColumnRenamed("score", "predict1")
         second = B.score(B.fit_boosted(train, FT.MAIN_FEATURES, ALT_PARAMS), held).withColumnRenamed("score", "predict2")
-        return held.select("anchor", "user_id", "label").join(first, ["anchor", "user_id"]).join(second, ["anchor", "user_id"])
+        return held.select(*KEYS, "label").join(first, KEYS).join(second, KEYS)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(fold_scores, range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return checkpointed(out)
+    out = checkpointed(out)
+    data.unpersist()
+    return out
 
 
-def temporal_holdout_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on anchor 17 with v2 features, validate on anchor 24 labelling the top 57.7137%."""
+def temporal_holdout_eval_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     table = feature_table(spark, tables_dir, 2)
     feats = [c for c in table.columns if c not in ("anchor", "user_id", "label") and c not in FT.V2_DROPPED]
     train = table.where(F.col("anchor") == TRAIN_ANCHORS[0]).cache()
@@ -217,9 +278,14 @@ def temporal_holdout_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = B.fit_early_stopping(train, valid, feats)
     scored = B.scores_at_round(fit.model, valid, fit.best_round).withColumn("run_id", F.lit("holdout"))
     predicted = scores.top_fraction(scored, TOP_FRACTION, ["run_id", "anchor"])
-    joined = predicted.join(valid.select("anchor", "user_id", "label"), ["anchor", "user_id"])
+    joined = checkpointed(predicted.join(valid, KEYS))
+    wrong = joined.where(F.col("predicted") != F.col("label")).drop("run_id")
+    sinks.write_csv(wrong, os.path.join(out_dir, "misclassified"))
+    sinks.write_csv(importance_report(_importances(fit.model, feats, "holdout")), os.path.join(out_dir, "importances"))
     counts = metrics.confusion(joined, [], F.col("predicted") == 1)
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    train.unpersist()
+    valid.unpersist()
     return counts.select(
         F.lit(fit.best_auc).alias("auc"),
         F.try_divide(tp.cast("double"), (tp + fp).cast("double")).alias("precision"),
@@ -229,13 +295,29 @@ def temporal_holdout_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def population_holdout_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on odd user ids (B), score even ids (A) at anchors 17 and 24, sweep top-K sizes."""
+def temporal_holdout_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on anchor 17 with v2 features, validate on anchor 24 labelling the top 57.7137%."""
+    return temporal_holdout_eval_to(spark, tables_dir, work_path(spark, "temporal_holdout_eval"))
+
+
+def population_holdout_eval_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     table = feature_table(spark, tables_dir, 3)
     feats = [c for c in table.columns if c not in ("anchor", "user_id", "label") and c not in FT.V3_DROPPED]
     labelled = _train(table)
+    # Two user populations: B (odd ids) trains, A (even ids) validates.
     model = B.fit_boosted(labelled.where(F.col("user_id") % 2 != 0), feats)
     held = labelled.where(F.col("user_id") % 2 == 0)
-    scored = B.score(model, held).join(held.select("anchor", "user_id", "label"), ["anchor", "user_id"])
-    sweep = metrics.top_k_sweep(scored.withColumn("run_id", F.lit("A")), ["run_id"])
+    scored = checkpointed(B.score(model, held).join(held.select(*KEYS, "label"), KEYS))
+    sweep = checkpointed(metrics.top_k_sweep(scored.withColumn("run_id", F.lit("A")), ["run_id"]))
+    # The chosen cut-off is one number; every row at or above it is labelled active.
+    cutoff = sweep.where(F.col("best") == 1).select("cutoff").first()["cutoff"]
+    marked = scored.withColumn("predicted", (F.col("score") >= F.lit(cutoff)).cast("int"))
+    wrong = marked.where(F.col("predicted") != F.col("label"))
+    sinks.write_csv(wrong.join(held, KEYS + ["label"]), os.path.join(out_dir, "misclassified"))
+    sinks.write_csv(importance_report(_importances(model, feats, "population")), os.path.join(out_dir, "importances"))
     return sweep.select("k", "f1", "best")
+
+
+def population_holdout_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on odd user ids (population B), validate on even ids (A) pooled over anchors 17 and 24, sweep top-K sizes."""
+    return population_holdout_eval_to(spark, tables_dir, work_path(spark, "population_holdout_eval"))
