@@ -4,3 +4,4 @@ SELECT vec_id, CAST(c * 5 + r AS INTEGER) AS patch,
                 embedding[(r + 2) * 8 + c + 1 : (r + 2) * 8 + c + 4], embedding[(r + 3) * 8 + c + 1 : (r + 3) * 8 + c + 4]),
     lambda x: CAST(x AS DOUBLE)) AS "values", label
 FROM embeddings, range(0, 5) rr(r), range(0, 5) cc(c)
+WHERE embedding IS NOT NULL

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL computes in DuckDB (sf0.01)."""
+"""Every job with reference SQL returns what the SQL computes in DuckDB (sf0.01 and the odd tables)."""
 
 from __future__ import annotations
 
@@ -17,3 +17,10 @@ def test_job_matches_reference_sql(name, spark, duck, sf001):
     actual = getattr(jobs, name)(spark, sf001).toPandas()
     expected = duck.execute(SQL[name]).df()
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql_on_odd_tables(name, spark, duck_odd, odd_dir):
+    actual = getattr(jobs, name)(spark, odd_dir).toPandas()
+    expected = duck_odd.execute(SQL[name]).df()
+    assert_same_rows(actual, expected)
