@@ -1,0 +1,41 @@
+"""Per-round margins rebuild the booster's own probabilities; early stopping keeps its rule."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from staywise.models import boosting as B
+from staywise.plans import features as FT
+from staywise.sources.tables import read_logs
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    logs = read_logs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return FT.features_v1(logs, anchors=(17, 24)).cache()
+
+
+def test_margins_after_the_last_round_give_the_model_probability(table):
+    train = table.where(F.col("anchor") == 17)
+    model = B.fit_boosted(train, FT.MAIN_FEATURES, B.BoostParams(rounds=6, max_depth=3))
+    valid = table.where(F.col("anchor") == 24)
+    direct = model.transform(valid).select("anchor", "user_id", vector_to_array("probability")[1].alias("p"))
+    staged = B.scores_at_round(model, valid, 6)
+    joined = direct.join(staged, ["anchor", "user_id"]).collect()
+    assert len(joined) == valid.count()
+    assert all(abs(r["p"] - r["score"]) < 1e-9 for r in joined)
+
+
+def test_early_stopping_rule(table):
+    train = table.where(F.col("anchor") == 17)
+    valid = table.where(F.col("anchor") == 24)
+    fit = B.fit_early_stopping(train, valid, FT.MAIN_FEATURES, B.BoostParams(max_depth=3), max_rounds=40, patience=5)
+    aucs = dict(fit.curve)
+    assert fit.rounds <= 40
+    assert fit.rounds == min(40, fit.best_round + 5) or fit.rounds == len(aucs)
+    assert fit.best_auc == max(a for r, a in fit.curve)
+    assert min(r for r, a in fit.curve if a == fit.best_auc) == fit.best_round
