@@ -182,9 +182,16 @@ def feature_importances(model: PipelineModel, features: Sequence[str]) -> list[t
     return list(zip(features, [float(x) for x in imp]))
 
 
-def _fold_result(
-    data: DataFrame, fold: int, features: Sequence[str], params: BoostParams, max_rounds: int, patience: int, threshold: float
+def fold_result(
+    data: DataFrame,
+    fold: int,
+    features: Sequence[str],
+    params: BoostParams = BoostParams(),
+    max_rounds: int = 2000,
+    patience: int = 150,
+    threshold: float = THRESHOLD,
 ) -> dict:
+    """Fit on the other folds with early stopping; AUC, F1 at ``threshold``, best round and importances of ``fold``."""
     train = data.where(F.col("fold") != fold)
     valid = data.where(F.col("fold") == fold)
     fit = fit_early_stopping(train, valid, features, params, max_rounds, patience)
@@ -211,7 +218,7 @@ def cross_validate(
     max_rounds: int = 2000,
     patience: int = 150,
     threshold: float = THRESHOLD,
-    parallelism: int = 4,
+    parallelism: int = 10,
 ) -> list[dict]:
     """Per fold of ``data`` (which carries a ``fold`` column): AUC, F1, best round, importances.
 
@@ -221,7 +228,7 @@ def cross_validate(
     data = data.cache()
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = [
-            pool.submit(_fold_result, data, k, features, params, max_rounds, patience, threshold) for k in range(folds)
+            pool.submit(fold_result, data, k, features, params, max_rounds, patience, threshold) for k in range(folds)
         ]
         results = [f.result() for f in futures]
     data.unpersist()

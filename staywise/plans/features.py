@@ -5,9 +5,10 @@
 * ``features_v3``: 170 day-sequence, weighted and diversity features.
 
 Each set is built block by block (registration, launch, creation, action).
-A block is one aggregate over the shared per-(anchor, user) daily frame,
-filtered to its log; the frame is shuffled once and the exchange is reused by
-every block, so the joins that assemble the table are co-partitioned. Keeping
+A block is one aggregate over the shared per-(anchor, user) daily frame whose
+expressions each pick their own log; the frame is shuffled once and the
+exchange is reused by every block, so the joins that assemble the table are
+co-partitioned and the logs are scanned once. Keeping
 each aggregate under Spark's whole-stage code generation field limit keeps the
 blocks in generated code. Missing values take the set's sentinels, column by
 column, after the joins.
@@ -25,7 +26,7 @@ from staywise.config import ANCHORS, LOOKBACKS_STATS, LOOKBACKS_V1, LOOKBACKS_V2
 from staywise.functions.columns import cap_category, safe_div
 from staywise.operators import user_stats as U
 from staywise.operators.distinct_stats import DISTINCT_COLUMNS, last_seen_values
-from staywise.operators.snapshots import attach_labels, cohort, ordered_snapshot_days, registration_by_anchor
+from staywise.operators.snapshots import attach_labels, ordered_snapshot_days, registration_by_anchor
 from staywise.sources.tables import Logs
 
 KEYS = ["anchor", "user_id"]
@@ -35,14 +36,14 @@ KEYS = ["anchor", "user_id"]
 class Block:
     """Aggregates over one log's daily rows, with per-column fill values."""
 
-    log: str | None
-    aggs: list[Column] = field(default_factory=list)
+    log: str
+    aggs: list[tuple[str, Column]] = field(default_factory=list)
     post: dict[str, Column] = field(default_factory=dict)
     fills: dict[str, float] = field(default_factory=dict)
     columns: list[str] = field(default_factory=list)
 
     def add(self, name: str, expr: Column, fill: float) -> None:
-        self.aggs.append(expr.alias(name))
+        self.aggs.append((name, expr))
         self.fills[name] = fill
         self.columns.append(name)
 
@@ -74,15 +75,20 @@ def _assemble(
     logs: Logs, anchors: Sequence[int], window: int, blocks: list[Block], extra: list[tuple[DataFrame, list[str], dict]] = ()
 ) -> DataFrame:
     days = ordered_snapshot_days(logs, anchors, window)
-    table = attach_labels(cohort(logs, anchors, window), logs.launch, anchors)
+    # Each block reads only its own log (the filter reaches the scan). The cohort
+    # is every key of any block or of a registration in the window: full outer
+    # joins on (anchor, user_id) collect it while assembling, so no separate
+    # pass over the logs builds it and each log is scanned once.
+    aggregated = [days.where(F.col("log") == b.log).groupBy(*KEYS).agg(*[e.alias(n) for n, e in b.aggs]) for b in blocks]
+    table = days.where(F.col("log") == "register").select(*KEYS).distinct()
+    for agg in aggregated:
+        table = table.join(agg, KEYS, "full")
+    table = attach_labels(table, logs.launch, anchors)
     reg, reg_cols, fills = _registration(logs, anchors)
     table = table.join(reg, KEYS, "left")
     order = list(reg_cols)
     posts: dict[str, Column] = {}
     for block in blocks:
-        frame = days.where(F.col("log") == block.log) if block.log else days
-        agg = frame.groupBy(*KEYS).agg(*block.aggs)
-        table = table.join(agg, KEYS, "left")
         posts.update(block.post)
         fills.update(block.fills)
         order += block.columns

@@ -48,10 +48,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Rows of a feature table per partition when models read it: about 100 MB of doubles.
+ROWS_PER_PARTITION = 250_000
+
+
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Fewer partitions for a small table, so each model fit runs few, full tasks.
+
+    A learner runs several Spark jobs per boosting round or tree level; on a
+    small table, many near-empty partitions only add scheduling. Large tables
+    keep their partitions (coalescing never shuffles or grows them).
+    """
+    rows = df.count()
+    target = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+
+
 def feature_table(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
     """The labelled feature table of one set for all three snapshots, checkpointed."""
     build = {1: FT.features_v1, 2: FT.features_v2, 3: FT.features_v3}[version]
-    return checkpointed(build(read_logs(spark, tables_dir)))
+    return checkpointed(sized(checkpointed(build(read_logs(spark, tables_dir)))))
 
 
 def _train(table: DataFrame) -> DataFrame:
@@ -89,7 +105,7 @@ def boosted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boosted_scores_to(spark, tables_dir, work_path(spark, "boosted_scores"))
 
 
-def run_prediction(spark: SparkSession, tables_dir: str, out_dir: str, folds: int = 10, parallelism: int = 5) -> DataFrame:
+def run_prediction(spark: SparkSession, tables_dir: str, out_dir: str, folds: int = 10, parallelism: int = 10) -> DataFrame:
     """The whole selection run, with its files; returns the selected users.
 
     Writes the labelled feature table partitioned by anchor, the scores with a
@@ -130,7 +146,7 @@ def two_model_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seed_bagging_scores_to(
-    spark: SparkSession, tables_dir: str, out_dir: str, seeds=BAG_SEEDS, parallelism: int = 5
+    spark: SparkSession, tables_dir: str, out_dir: str, seeds=BAG_SEEDS, parallelism: int = 10
 ) -> DataFrame:
     table = feature_table(spark, tables_dir, 1)
     train, test = _train(table).cache(), _scoring(table)
@@ -200,11 +216,11 @@ def cross_validation_report(
     table: DataFrame,
     params: B.BoostParams = B.BoostParams(),
     folds: int = 10,
-    parallelism: int = 5,
+    parallelism: int = 10,
     run_id: str = "cv",
 ) -> tuple[DataFrame, DataFrame]:
     """Per-fold (fold, auc, f1, best_round) and importances summed over folds as percentages."""
-    data = checkpointed(labelled_folds(table, folds))
+    data = checkpointed(sized(labelled_folds(table, folds)))
     results = B.cross_validate(data, FT.MAIN_FEATURES, params, folds=folds, parallelism=parallelism)
     report = spark.createDataFrame(
         [(r["fold"], r["auc"], r["f1"], r["best_round"]) for r in results], "fold INT, auc DOUBLE, f1 DOUBLE, best_round INT"
@@ -216,7 +232,7 @@ def cross_validation_report(
     return report, importance_report(gains)
 
 
-def cross_validate_boosted_to(spark: SparkSession, tables_dir: str, out_dir: str, parallelism: int = 5) -> DataFrame:
+def cross_validate_boosted_to(spark: SparkSession, tables_dir: str, out_dir: str, parallelism: int = 10) -> DataFrame:
     report, importances = cross_validation_report(spark, feature_table(spark, tables_dir, 1), parallelism=parallelism)
     sinks.write_csv(importances, os.path.join(out_dir, "importances"))
     summary = metric_summary(report.withColumn("run_id", F.lit("cv")).withColumn("seed", F.lit(SEED)))
@@ -230,15 +246,17 @@ def cross_validate_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_cv_by_seed_to(
-    spark: SparkSession, tables_dir: str, out_dir: str, seeds=BAG_SEEDS, parallelism: int = 5
+    spark: SparkSession, tables_dir: str, out_dir: str, seeds=BAG_SEEDS, parallelism: int = 10
 ) -> DataFrame:
     table = feature_table(spark, tables_dir, 1)
-    data = checkpointed(labelled_folds(table, 10))
-    rows = []
-    for seed in seeds:
-        params = replace(BAG_PARAMS, seed=seed)
-        for r in B.cross_validate(data, FT.MAIN_FEATURES, params, folds=10, parallelism=parallelism):
-            rows.append((seed, r["fold"], r["auc"], r["f1"], r["best_round"]))
+    data = checkpointed(sized(labelled_folds(table, 10))).cache()
+    # Every (seed, fold) fit is independent; one pool keeps all cores busy across seeds.
+    tasks = [(seed, fold) for seed in seeds for fold in range(10)]
+    fit = lambda t: (t[0], B.fold_result(data, t[1], FT.MAIN_FEATURES, replace(BAG_PARAMS, seed=t[0])))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        done = list(pool.map(fit, tasks))
+    data.unpersist()
+    rows = [(seed, r["fold"], r["auc"], r["f1"], r["best_round"]) for seed, r in done]
     results = spark.createDataFrame(rows, "seed INT, fold INT, auc DOUBLE, f1 DOUBLE, best_round INT")
     sinks.write_csv(metric_summary(results.withColumn("run_id", F.lit("bagging"))), os.path.join(out_dir, "summary"))
     return results
@@ -249,10 +267,10 @@ def repeated_cv_by_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_cv_by_seed_to(spark, tables_dir, work_path(spark, "repeated_cv_by_seed"))
 
 
-def out_of_fold_scores(spark: SparkSession, tables_dir: str, k: int = 10, parallelism: int = 5) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, tables_dir: str, k: int = 10, parallelism: int = 10) -> DataFrame:
     """Every labelled row scored by two boosters fitted on the folds that exclude it."""
     table = feature_table(spark, tables_dir, 1)
-    data = checkpointed(labelled_folds(table, k)).cache()
+    data = checkpointed(sized(labelled_folds(table, k))).cache()
 
     def fold_scores(fold: int) -> DataFrame:
         train, held = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
