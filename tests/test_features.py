@@ -32,7 +32,11 @@ def test_sizes_and_keys(spark, small_logs, name):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    """Sorted rows; doubles rounded to 9 significant digits, since sums of doubles depend on their order."""
+    def norm(v):
+        return float(f"{v:.9g}") if isinstance(v, float) else v
+
+    return sorted(tuple(norm(v) for v in r) for r in df.collect())
 
 
 def _later_copies(logs: Logs, anchor: int) -> Logs:
