@@ -246,13 +246,20 @@ def cross_validate_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_cv_by_seed_to(
-    spark: SparkSession, tables_dir: str, out_dir: str, seeds=BAG_SEEDS, parallelism: int = 10
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    seeds=BAG_SEEDS,
+    parallelism: int = 10,
+    max_rounds: int = 2000,
+    patience: int = 150,
 ) -> DataFrame:
     table = feature_table(spark, tables_dir, 1)
     data = checkpointed(sized(labelled_folds(table, 10))).cache()
     # Every (seed, fold) fit is independent; one pool keeps all cores busy across seeds.
     tasks = [(seed, fold) for seed in seeds for fold in range(10)]
-    fit = lambda t: (t[0], B.fold_result(data, t[1], FT.MAIN_FEATURES, replace(BAG_PARAMS, seed=t[0])))
+    params = lambda seed: replace(BAG_PARAMS, seed=seed)
+    fit = lambda t: (t[0], B.fold_result(data, t[1], FT.MAIN_FEATURES, params(t[0]), max_rounds, patience))
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         done = list(pool.map(fit, tasks))
     data.unpersist()

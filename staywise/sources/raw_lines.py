@@ -142,3 +142,22 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> int:
     if count:
         rows.write.mode("append").parquet(path)
     return count
+
+
+def read_raw_log(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read headerless tab-separated log files of one ``kind`` as raw lines for ``parse_raw_lines``.
+
+    Files are read as plain text, one row per line, so no line is dropped or
+    split by a CSV reader before it is checked. ``line_id`` is unique within
+    the read (a hash of the file name and the row's position id) and
+    ``line_no`` is the position id plus one.
+    """
+    if kind not in KIND_FIELDS:
+        raise ValueError(f"unknown log kind {kind!r}; expected one of {sorted(KIND_FIELDS)}")
+    text = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
+    return text.select(
+        F.xxhash64(F.input_file_name(), F.col("_pos")).alias("line_id"),
+        F.lit(kind).alias("kind"),
+        (F.col("_pos") + 1).alias("line_no"),
+        F.col("value").alias("line"),
+    )
