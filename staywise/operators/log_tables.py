@@ -72,10 +72,13 @@ def time_split(df: DataFrame, cut: int = 24) -> DataFrame:
 def timeline_order(activity: DataFrame) -> DataFrame:
     """The action log ordered by user_id, then day, for an ordered export.
 
-    ``orderBy`` range-partitions on both keys, so a heavy user's rows spread
-    over several consecutive partitions by day and still come out contiguous.
+    ``orderBy`` range-partitions on the sort keys, so a heavy user's rows spread
+    over several consecutive partitions and still come out contiguous. Order
+    within a day is free, so arrival time and video id are added as tie-breakers:
+    they let the range partitioner split even one (user, day) that holds a large
+    share of all rows, instead of sorting it in a single task.
     """
-    return activity.orderBy("user_id", "day")
+    return activity.orderBy("user_id", "day", "recv_ts", "video_id")
 
 
 def write_timeline(activity: DataFrame, path: str) -> None:

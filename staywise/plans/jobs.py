@@ -203,7 +203,10 @@ def time_split_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timeline_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_tables.timeline_order(read_table(spark, tables_dir, "activity_log"))
+    """The action log written sorted by user and day (part files in global order), read back."""
+    path = work_path(spark, "timeline_export")
+    log_tables.write_timeline(read_table(spark, tables_dir, "activity_log"), path)
+    return spark.read.parquet(path)
 
 
 def rule_baseline_selection(spark: SparkSession, tables_dir: str) -> DataFrame:

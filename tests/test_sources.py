@@ -50,3 +50,18 @@ def test_partitioned_write_replaces_only_its_partitions(spark, sf001):
     again = write_cohorts(spark, sf001, folder, anchors=(24,))
     after = {r["anchor"]: r["count"] for r in again.groupBy("anchor").count().collect()}
     assert after == counts
+
+
+def test_timeline_files_are_sorted_by_user_then_day(spark, sf001):
+    from staywise.operators.log_tables import write_timeline
+
+    log = read_table(spark, sf001, "activity_log")
+    folder = os.path.join(tempfile.mkdtemp(prefix="timeline-test-"), "timeline")
+    write_timeline(log, folder)
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    keys = []
+    for part in parts:
+        rows = spark.read.parquet(os.path.join(folder, part)).collect()
+        keys += [(r["user_id"], r["day"]) for r in rows]
+    assert len(keys) == log.count()
+    assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0], k[1]))
