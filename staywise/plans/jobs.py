@@ -9,6 +9,8 @@ takes.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from staywise.config import ALT_RUN, ANCHORS, BASE_RUN, FOREST_RUN, TOP_K
 from staywise.operators import distinct_stats, log_tables, metrics, scores, snapshots, user_stats
 from staywise.plans import features
 from staywise.sources.raw_lines import parse_raw_lines
-from staywise.session import work_path
-from staywise.sources.sinks import write_table
+from staywise.session import ensure_checkpoint_dir, work_path
+from staywise.sources.raw_lines import load_parsed_lines
+from staywise.sources.sinks import write_csv, write_id_list, write_scores, write_table
 from staywise.sources.tables import read_logs, read_table
 
 LABELLED = ANCHORS[:2]
@@ -227,8 +230,22 @@ def device_log_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_tables.code_log_frequency(read_table(spark, tables_dir, "register_log"))
 
 
+def ingest_raw_logs_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Parse the raw lines, load valid rows into the four typed tables and bad lines into quarantine.
+
+    The parsed lines are checkpointed once, so the five appends read them
+    instead of parsing every line again; a rerun skips line ids already loaded.
+    """
+    parsed = parse_raw_lines(read_table(spark, tables_dir, "raw_lines"))
+    ensure_checkpoint_dir(spark)
+    parsed = parsed.checkpoint(eager=True)
+    load_parsed_lines(spark, parsed, out_dir)
+    return parsed
+
+
 def ingest_raw_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_raw_lines(read_table(spark, tables_dir, "raw_lines"))
+    """Typed rows of every raw line, valid or not with its reason; loaded under the checkpoint folder."""
+    return ingest_raw_logs_to(spark, tables_dir, work_path(spark, "ingest_raw_logs"))
 
 
 # Scores of past runs ---------------------------------------------------------------
@@ -271,11 +288,18 @@ def soft_vote_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.soft_vote(_scores(spark, tables_dir))
 
 
-def blend_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logit blend of the three runs at anchor 31, the 25,000 best users with rank."""
+def blend_and_select_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     s = _scores(spark, tables_dir).where(F.col("anchor") == ANCHORS[-1])
-    blended = scores.logit_blend(s, BASE_RUN, (ALT_RUN, FOREST_RUN))
-    return scores.top_k(blended.select("user_id", "score"), TOP_K)
+    blended = scores.logit_blend(s, BASE_RUN, (ALT_RUN, FOREST_RUN)).select("user_id", "score")
+    write_scores(blended, os.path.join(out_dir, "blended"))
+    best = scores.top_k(spark.read.option("header", "true").schema("user_id BIGINT, score DOUBLE").csv(os.path.join(out_dir, "blended")), TOP_K)
+    write_id_list(best, os.path.join(out_dir, "selected"))
+    return best
+
+
+def blend_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logit blend of the three runs at anchor 31, the 25,000 best users with rank; both written."""
+    return blend_and_select_to(spark, tables_dir, work_path(spark, "blend_and_select"))
 
 
 def f1_at_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,11 +339,15 @@ def threshold_f1_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def misclassified_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored users whose label at 0.396 is wrong, exported as a headed table."""
     labelled = _labelled(spark, tables_dir)
     predicted = labelled.withColumn("predicted", (F.col("score") >= F.lit(0.396)).cast("int"))
-    return predicted.where(F.col("predicted") != F.col("label")).select(
+    wrong = predicted.where(F.col("predicted") != F.col("label")).select(
         "run_id", "anchor", "user_id", "score", "label", "predicted"
     )
+    path = work_path(spark, "misclassified_users")
+    write_csv(wrong, path)
+    return spark.read.option("header", "true").schema(wrong.schema).csv(path)
 
 
 # Reports and arrays ----------------------------------------------------------------
@@ -328,7 +356,10 @@ def misclassified_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def importance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staywise.operators.reports import importance_report as report
 
-    return report(read_table(spark, tables_dir, "feature_gains"))
+    out = report(read_table(spark, tables_dir, "feature_gains"))
+    path = work_path(spark, "importance_report")
+    write_csv(out, path)
+    return spark.read.option("header", "true").schema(out.schema).csv(path)
 
 
 def metric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,3 +65,17 @@ def test_timeline_files_are_sorted_by_user_then_day(spark, sf001):
         keys += [(r["user_id"], r["day"]) for r in rows]
     assert len(keys) == log.count()
     assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0], k[1]))
+
+
+def test_ingest_rerun_adds_no_line_twice(spark, sf001):
+    from staywise.plans.jobs import ingest_raw_logs_to
+
+    out = os.path.join(tempfile.mkdtemp(prefix="ingest-test-"), "logs")
+    parsed = ingest_raw_logs_to(spark, sf001, out)
+    tables = sorted(os.listdir(out))
+    first = {t: spark.read.parquet(os.path.join(out, t)).count() for t in tables}
+    assert sum(first.values()) == parsed.count()
+    ingest_raw_logs_to(spark, sf001, out)
+    again = {t: spark.read.parquet(os.path.join(out, t)).count() for t in tables}
+    assert again == first
+    assert "quarantine" in tables
