@@ -227,3 +227,17 @@ def registration_profile(
         F.coalesce(F.col("device_type"), F.lit(-1)).alias("device_type"),
         F.coalesce(F.col("anchor") - F.col("register_day"), F.lit(-1)).alias("register_length"),
     )
+
+
+def cohort_label_rates(cohorts: DataFrame) -> DataFrame:
+    """Per anchor: cohort users, users labelled, users who return, and the return rate.
+
+    The rate is over labelled users; an anchor whose horizon passes the data
+    (no labels) has NULL returning users and rate.
+    """
+    return cohorts.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("label").alias("labelled"),
+        F.sum("label").cast("long").alias("returning"),
+        F.avg(F.col("label").cast("double")).alias("return_rate"),
+    )

@@ -39,6 +39,11 @@ def rolling_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.select(F.col("anchor").cast("int"), "user_id", "label")
 
 
+def cohort_label_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort size and share of users who return, per snapshot anchor."""
+    return snapshots.cohort_label_rates(snapshots.rolling_cohorts(read_logs(spark, tables_dir)))
+
+
 def write_cohorts(spark: SparkSession, tables_dir: str, out_dir: str, anchors=ANCHORS) -> DataFrame:
     """Write the labelled cohorts of ``anchors`` partitioned by anchor and return the written table.
 
