@@ -19,6 +19,8 @@ from staywise.operators.snapshots import cohort, explode_to_anchors, first_regis
 from staywise.operators.user_stats import KEYS, _stack
 from staywise.sources.tables import Logs
 
+# Logs other than the activity log, for cohorts completed by an activity aggregate.
+OTHER_LOGS = ("register", "launch", "create")
 # Activity columns whose distinct values are counted, with their output names.
 DISTINCT_COLUMNS = (("action_type", "action_types"), ("page", "pages"), ("author_id", "authors"), ("video_id", "videos"))
 
@@ -75,8 +77,9 @@ def trailing_distinct_counts(
     ]
     distinct = last.groupBy(*KEYS).agg(*aggs)
     actions = _action_counts(logs.activity, anchors, window, lookbacks)
-    keys = cohort(logs, anchors, window)
-    joined = keys.join(actions, KEYS, "left").join(distinct, KEYS, "left")
+    # Every acting user of a window has an actions row, so the other logs complete the cohort.
+    keys = cohort(logs, anchors, window, include=OTHER_LOGS)
+    joined = keys.join(actions, KEYS, "full").join(distinct, KEYS, "left")
     zero = F.lit(0).cast("long")
     entries = [
         (
@@ -128,7 +131,7 @@ def approx_trailing_distinct(
             merged = F.hll_union_agg(F.when(inside, F.col(f"{name}_sk")), True)
             aggs.append(F.coalesce(F.hll_sketch_estimate(merged), F.lit(0)).alias(f"{name}_{lb}"))
     sketches = per_anchor.groupBy(*KEYS).agg(*aggs)
-    joined = cohort(logs, anchors, window).join(sketches, KEYS, "left")
+    joined = cohort(logs, anchors, window, include=OTHER_LOGS).join(sketches, KEYS, "full")
     zero = F.lit(0).cast("long")
     entries = [
         (

@@ -112,9 +112,20 @@ def ordered_snapshot_days(logs: Logs, anchors: Sequence[int] = ANCHORS, window:
     return days.withColumn("run_len", F.count(F.lit(1)).over(run))
 
 
-def cohort(logs: Logs, anchors: Sequence[int] = ANCHORS, window: int = WINDOW) -> DataFrame:
-    """Distinct (anchor, user_id) of users with any row in the anchor's window."""
-    return snapshot_days(logs, anchors, window).select("anchor", "user_id").distinct()
+def cohort(
+    logs: Logs, anchors: Sequence[int] = ANCHORS, window: int = WINDOW, include: Sequence[str] = LOG_NAMES
+) -> DataFrame:
+    """Distinct (anchor, user_id) of users with any row in the anchor's window.
+
+    ``include`` limits the logs looked at; the other logs are not scanned (the
+    filter on the log name removes their branch of the union). A job that
+    aggregates the activity log per user anyway takes the cohort of the other
+    logs and full-outer-joins its aggregate, so the largest log is read once.
+    """
+    days = snapshot_days(logs, anchors, window)
+    if tuple(include) != LOG_NAMES:
+        days = days.where(F.col("log").isin(list(include)))
+    return days.select("anchor", "user_id").distinct()
 
 
 def launch_labels(launch: DataFrame, anchors: Sequence[int] = ANCHORS, horizon: int = HORIZON) -> DataFrame:
