@@ -27,6 +27,17 @@ def _scaled(value: Column, lo: Column, hi: Column, buckets: int) -> Column:
     return F.least(F.greatest(idx, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
+def _with_whole_range(df: DataFrame, range_aggs: list[Column]) -> DataFrame:
+    """``df`` with the key range of the whole frame as literal columns, and a constant group ``_all``.
+
+    The range is one row, read once, so no join on a constant key (which Spark
+    would plan as a nested-loop join) is needed.
+    """
+    row = df.agg(*range_aggs).first().asDict()
+    values = {k: F.lit(v).cast("long") if k == "_group_rows" else F.lit(v) for k, v in row.items()}
+    return df.withColumns({"_all": F.lit(0), **values})
+
+
 def global_rank(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -45,14 +56,13 @@ def global_rank(
     """
     g = list(group_cols)
     cols = list(df.columns)
-    if not g:
-        df, g = df.withColumn("_all", F.lit(0)), ["_all"]
     key = F.col(order_col)
     tie = F.col(tie_col)
-    ranges = df.groupBy(*g).agg(
-        F.min(order_col).alias("_kmin"), F.max(order_col).alias("_kmax"), F.count(F.lit(1)).alias("_group_rows")
-    )
-    with_bucket = df.join(ranges, g, "inner")
+    range_aggs = [F.min(order_col).alias("_kmin"), F.max(order_col).alias("_kmax"), F.count(F.lit(1)).alias("_group_rows")]
+    if g:
+        with_bucket = df.join(df.groupBy(*g).agg(*range_aggs), g, "inner")
+    else:
+        with_bucket, g = _with_whole_range(df, range_aggs), ["_all"]
     bucket = _scaled(key, F.col("_kmin"), F.col("_kmax"), n_buckets)
     if descending:
         bucket = F.lit(n_buckets - 1) - bucket
@@ -94,10 +104,11 @@ def running_total(
     """
     g = list(group_cols)
     cols = list(df.columns)
-    if not g:
-        df, g = df.withColumn("_all", F.lit(0)), ["_all"]
-    ranges = df.groupBy(*g).agg(F.min(order_col).alias("_kmin"), F.max(order_col).alias("_kmax"))
-    rows = df.join(ranges, g, "inner")
+    range_aggs = [F.min(order_col).alias("_kmin"), F.max(order_col).alias("_kmax")]
+    if g:
+        rows = df.join(df.groupBy(*g).agg(*range_aggs), g, "inner")
+    else:
+        rows, g = _with_whole_range(df, range_aggs), ["_all"]
     rows = rows.withColumn("_b", _scaled(F.col(order_col), F.col("_kmin"), F.col("_kmax"), n_buckets))
     per_bucket = rows.groupBy(*g, "_b").agg(*[F.sum(w).alias(f"_bsum_{w}") for w in weight_cols])
     earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
