@@ -140,6 +140,22 @@ class EarlyStopped:
     curve: list[tuple[int, float]]
 
 
+def stopping_point(curve: Sequence[tuple[int, float]], patience: int, max_rounds: int) -> tuple[int, float, int]:
+    """(best_round, best_auc, stop_round) of an AUC curve read round by round.
+
+    Reading stops once ``patience`` rounds have passed without a higher AUC, so a
+    better value after that point never counts. best_round is the earliest round
+    with the highest AUC read; stop_round = min(max_rounds, best_round + patience).
+    """
+    best_round, best_auc = 1, float("-inf")
+    for r, auc in curve:
+        if r > best_round + patience or r > max_rounds:
+            break
+        if auc > best_auc:
+            best_round, best_auc = r, auc
+    return best_round, best_auc, min(max_rounds, best_round + patience)
+
+
 def fit_early_stopping(
     train: DataFrame,
     valid: DataFrame,
@@ -151,9 +167,9 @@ def fit_early_stopping(
 ) -> EarlyStopped:
     """Grow trees until validation AUC has not improved for ``patience`` rounds.
 
-    best_round is the earliest round with the highest AUC among the rounds
-    grown; the rounds grown stop ``patience`` rounds after it or at
-    ``max_rounds``.
+    best_round is the earliest round with the highest AUC among rounds
+    1..R, where R stops ``patience`` rounds after the best or at
+    ``max_rounds`` (see ``stopping_point``).
     """
     # One fit of twice the patience usually covers the best round and the rounds after it.
     fitted = min(max_rounds, 2 * patience)
@@ -162,11 +178,7 @@ def fit_early_stopping(
         model = fit_boosted(train, features, replace(params, rounds=fitted))
         grown = len(booster(model).trees)
         curve = auc_curve(model, valid, keep)
-        best_round, best_auc = 1, float("-inf")
-        for r, auc in curve:
-            if auc > best_auc:
-                best_round, best_auc = r, auc
-        stop_at = min(max_rounds, best_round + patience)
+        best_round, best_auc, stop_at = stopping_point(curve, patience, max_rounds)
         if stop_at <= grown or grown < fitted or fitted >= max_rounds:
             rounds = min(stop_at, grown)
             curve = [(r, a) for r, a in curve if r <= rounds]

@@ -39,3 +39,11 @@ def test_early_stopping_rule(table):
     assert fit.rounds == min(40, fit.best_round + 5) or fit.rounds == len(aucs)
     assert fit.best_auc == max(a for r, a in fit.curve)
     assert min(r for r, a in fit.curve if a == fit.best_auc) == fit.best_round
+
+
+def test_a_better_round_after_the_patience_runs_out_never_counts():
+    curve = [(1, 0.6), (2, 0.7), (3, 0.65), (4, 0.69), (5, 0.7), (6, 0.9)]
+    # With patience 2, reading stops after round 4: round 6 is never reached.
+    assert B.stopping_point(curve, patience=2, max_rounds=100) == (2, 0.7, 4)
+    assert B.stopping_point(curve, patience=4, max_rounds=100) == (6, 0.9, 10)
+    assert B.stopping_point(curve, patience=10, max_rounds=3) == (2, 0.7, 3)
