@@ -13,6 +13,12 @@ Together with the query checkpoint (processed files and aggregation state),
 a restart replays at most the last unfinished batch, whose totals are the
 same, so no row is counted twice. ``compact_counts`` folds the batches into
 one table keyed by (user_id, day) for readers that want a plain table.
+
+The aggregation state holds one count per (user_id, day) ever seen, since no
+watermark may drop late rows; on a cluster, run the session with the RocksDB
+state store (``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``)
+so the state lives on local disk instead of executor memory.
 """
 
 from __future__ import annotations
