@@ -135,13 +135,18 @@ def load_parsed_lines(spark: SparkSession, parsed: DataFrame, out_dir: str) -> d
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> int:
+    """Append the rows whose line_id is not at ``path`` yet; returns how many were added.
+
+    The new rows are computed once, by the write; the number added is the
+    difference of the table's row counts, which Parquet answers from file footers.
+    """
     seen = _existing_ids(spark, path)
+    before = 0
     if seen is not None:
         rows = rows.join(seen, "line_id", "left_anti")
-    count = rows.count()
-    if count:
-        rows.write.mode("append").parquet(path)
-    return count
+        before = spark.read.parquet(path).count()
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path).count() - before
 
 
 def read_raw_log(spark: SparkSession, path: str, kind: str) -> DataFrame:
