@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.config import ANCHORS, LOOKBACKS_V2, WINDOW
-from staywise.functions.columns import anchors_covering, day_range_filter
+from staywise.functions.columns import anchors_covering, day_range_filter, safe_div, sample_variance
 from staywise.operators.snapshots import cohort, explode_to_anchors, first_registration
 from staywise.operators.user_stats import KEYS, _stack
 from staywise.sources.tables import Logs
@@ -159,18 +159,29 @@ def repeat_view_stats(
         ),
     ).where(F.col("value").isNotNull())
     groups = targets.groupBy("user_id", "target", "day", "value").agg(F.count(F.lit(1)).alias("c"))
-    per_anchor = explode_to_anchors(groups, anchors, window)
+    # Fold each (user, target, day) to the count, sum, sum of squares and max of its
+    # repeat counts, so only day-level rows are copied to the anchors; integer sums
+    # are exact, so the mean and sample variance rebuilt from them are too.
+    daily = groups.groupBy("user_id", "target", "day").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.sum("c").alias("s"),
+        F.sum(F.col("c") * F.col("c")).alias("ss"),
+        F.max("c").alias("m"),
+    )
+    per_anchor = explode_to_anchors(daily, anchors, window)
     aggs = []
     for lb in lookbacks:
         for target in ("author", "video"):
-            c = F.when((F.col("target") == target) & (F.col("day") >= F.col("anchor") - lb), F.col("c"))
+            inside = (F.col("target") == target) & (F.col("day") >= F.col("anchor") - lb)
+            k, total, total_sq = (F.sum(F.when(inside, F.col(c))) for c in ("k", "s", "ss"))
             aggs += [
-                F.max(c).cast("long").alias(f"{target}_{lb}_max"),
-                F.avg(c).alias(f"{target}_{lb}_mean"),
-                F.var_samp(c).alias(f"{target}_{lb}_var"),
+                F.max(F.when(inside, F.col("m"))).cast("long").alias(f"{target}_{lb}_max"),
+                safe_div(total, k).alias(f"{target}_{lb}_mean"),
+                sample_variance(k, total, total_sq).alias(f"{target}_{lb}_var"),
             ]
     stats = per_anchor.groupBy(*KEYS).agg(*aggs)
-    joined = cohort(logs, anchors, window).join(stats, KEYS, "left")
+    # video_id is always present, so every acting user has a stats row; the other logs complete the cohort.
+    joined = cohort(logs, anchors, window, include=OTHER_LOGS).join(stats, KEYS, "full")
     entries = [
         (
             {"target": F.lit(target), "lookback": F.lit(lb)},
@@ -192,8 +203,8 @@ def author_flags(logs: Logs, anchors: Sequence[int] = ANCHORS, window: int = WIN
         .distinct()
         .withColumn("authored", F.lit(1))
     )
-    acting_authors = actors.join(authors, KEYS, "inner").select(*KEYS, "authored")
-    joined = cohort(logs, anchors, window).join(acting_authors, KEYS, "left")
+    acting = actors.join(authors, KEYS, "left").select(*KEYS, "authored")
+    joined = cohort(logs, anchors, window, include=OTHER_LOGS).join(acting, KEYS, "full")
     return joined.select(*KEYS, F.coalesce(F.col("authored"), F.lit(0)).alias("is_author"))
 
 
