@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REGISTER_SCHEMA = T.StructType(
@@ -125,3 +126,28 @@ def read_logs(spark: SparkSession, tables_dir: str) -> Logs:
         create=read_table(spark, tables_dir, "create_log"),
         activity=read_table(spark, tables_dir, "activity_log"),
     )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV table (cohorts, features, scores) into ``schema``, binding columns by name.
+
+    Every field is read as text and matched to the header, so a file whose
+    columns come in another order still lands in the right columns, and a
+    missing column fails. Integer columns accept values written as decimals
+    with a zero fraction (``3.0``), as tools that write counts as floats do;
+    any other text that does not parse becomes NULL.
+    """
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"columns {missing} are not in the header of {path}")
+    cols = []
+    for f in schema.fields:
+        text = F.trim(F.col(f.name))
+        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            whole = F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.regexp_extract(text, r"^([+-]?[0-9]+)", 1))
+            value = whole.try_cast(f.dataType)
+        else:
+            value = text.try_cast(f.dataType)
+        cols.append(value.alias(f.name))
+    return raw.select(*cols)

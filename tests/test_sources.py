@@ -79,3 +79,19 @@ def test_ingest_rerun_adds_no_line_twice(spark, sf001):
     again = {t: spark.read.parquet(os.path.join(out, t)).count() for t in tables}
     assert again == first
     assert "quarantine" in tables
+
+
+def test_csv_tables_bind_by_header_and_read_float_counts(spark):
+    from staywise.sources.tables import read_csv_table
+    from pyspark.sql import types as T
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "table")
+    os.makedirs(folder)
+    # Made-up rows for the test: columns out of order, counts written as floats, one bad value.
+    with open(os.path.join(folder, "part-0.csv"), "w") as fh:
+        fh.write("score,user_id,launch_in_7\n0.25,11,3.0\n0.5,12,x\n,13,7\n")
+    schema = T.StructType(
+        [T.StructField("user_id", T.LongType()), T.StructField("launch_in_7", T.IntegerType()), T.StructField("score", T.DoubleType())]
+    )
+    rows = sorted(tuple(r) for r in read_csv_table(spark, folder, schema).collect())
+    assert rows == [(11, 3, 0.25), (12, None, 0.5), (13, 7, None)]
