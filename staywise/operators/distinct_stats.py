@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staywise.config import ANCHORS, LOOKBACKS_V2, WINDOW
 from staywise.functions.columns import anchors_covering, day_range_filter, safe_div, sample_variance
-from staywise.operators.snapshots import cohort, explode_to_anchors, first_registration
+from staywise.operators.snapshots import cohort, explode_to_anchors
 from staywise.operators.user_stats import KEYS, _stack
 from staywise.sources.tables import Logs
 
@@ -212,25 +212,58 @@ def first_event_delay(logs: Logs, anchors: Sequence[int] = ANCHORS, window: int
     """Days from registration to the first launch, action and engaged action before T.
 
     The earliest event before T is the user's earliest event overall whenever
-    that one lies before T, so one per-user minimum serves every anchor.
+    that one lies before T, so one per-user minimum serves every anchor. One
+    aggregate per user over all four logs yields those minima, the earliest
+    registration, and in which anchors' windows the user has a row (the
+    cohort), so each log is read once.
     """
-    firsts = (
-        logs.launch.select("user_id", F.col("day").alias("launch_day"), F.lit(None).cast("int").alias("act_day"), F.lit(None).cast("int").alias("engaged_day"))
+    anchors = list(anchors)
+    none = F.lit(None).cast("int")
+
+    def part(df: DataFrame, day: str, launch=none, act=none, engaged=none, reg: bool = False) -> DataFrame:
+        # The earliest registration: smallest day, then smallest codes with NULL codes last.
+        key = F.struct(
+            F.col("register_day").alias("a"),
+            F.col("register_type").isNull().alias("b"),
+            F.col("register_type").alias("c"),
+            F.col("device_type").isNull().alias("d"),
+            F.col("device_type").alias("e"),
+        ) if reg else F.lit(None).cast("struct<a:int,b:boolean,c:int,d:boolean,e:int>")
+        value = F.struct("register_day", "register_type", "device_type") if reg else F.lit(None).cast(
+            "struct<register_day:int,register_type:int,device_type:int>"
+        )
+        return df.select(
+            "user_id",
+            F.col(day).alias("day"),
+            launch.alias("launch_day"),
+            act.alias("act_day"),
+            engaged.alias("engaged_day"),
+            key.alias("reg_key"),
+            value.alias("reg"),
+        )
+
+    rows = (
+        part(logs.register, "register_day", reg=True)
+        .unionByName(part(logs.launch, "day", launch=F.col("day")))
+        .unionByName(part(logs.create, "day"))
         .unionByName(
-            logs.activity.select(
-                "user_id",
-                F.lit(None).cast("int").alias("launch_day"),
-                F.col("day").alias("act_day"),
-                F.when(F.col("action_type") >= 1, F.col("day")).alias("engaged_day"),
-            )
+            part(logs.activity, "day", act=F.col("day"), engaged=F.when(F.col("action_type") >= 1, F.col("day")))
         )
         .where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.min("launch_day").alias("launch_day"), F.min("act_day").alias("act_day"), F.min("engaged_day").alias("engaged_day"))
     )
-    reg = first_registration(logs.register)
-    keys = cohort(logs, anchors, window)
-    joined = keys.join(firsts, "user_id", "left").join(reg, "user_id", "left")
+    day = F.col("day")
+    seen = [F.max(F.when((day >= t - window) & (day <= t - 1), F.lit(t))).alias(f"_in{t}") for t in anchors]
+    per_user = rows.groupBy("user_id").agg(
+        F.min("launch_day").alias("launch_day"),
+        F.min("act_day").alias("act_day"),
+        F.min("engaged_day").alias("engaged_day"),
+        F.min_by("reg", "reg_key").alias("reg"),
+        *seen,
+    )
+    in_windows = F.filter(F.array(*[F.col(f"_in{t}") for t in anchors]), lambda t: t.isNotNull())
+    joined = per_user.select(
+        F.explode(in_windows).alias("anchor"), "user_id", "launch_day", "act_day", "engaged_day", "reg.register_day"
+    )
     reg_day = F.when(F.col("register_day") < F.col("anchor"), F.col("register_day"))
 
     def delay(col: str) -> Column:

@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from staywise.plans import features as FT
 from staywise.sources.tables import ACTIVITY_SCHEMA, CREATE_SCHEMA, LAUNCH_SCHEMA, REGISTER_SCHEMA, Logs
