@@ -47,3 +47,20 @@ def test_a_better_round_after_the_patience_runs_out_never_counts():
     assert B.stopping_point(curve, patience=2, max_rounds=100) == (2, 0.7, 4)
     assert B.stopping_point(curve, patience=4, max_rounds=100) == (6, 0.9, 10)
     assert B.stopping_point(curve, patience=10, max_rounds=3) == (2, 0.7, 3)
+
+
+def test_held_out_auc_and_repeatable_scores(table):
+    from staywise.operators.metrics import roc_auc
+
+    train = table.where(F.col("anchor") == 17)
+    valid = table.where(F.col("anchor") == 24)
+    params = B.BoostParams(rounds=10, max_depth=3)
+    first = B.score(B.fit_boosted(train, FT.MAIN_FEATURES, params), valid)
+    second = B.score(B.fit_boosted(train, FT.MAIN_FEATURES, params), valid)
+    a = {(r["anchor"], r["user_id"]): r["score"] for r in first.collect()}
+    b = {(r["anchor"], r["user_id"]): r["score"] for r in second.collect()}
+    assert a == b
+    assert all(0.0 <= s <= 1.0 for s in a.values())
+    labelled = first.join(valid.select("anchor", "user_id", "label"), ["anchor", "user_id"])
+    auc = roc_auc(labelled, []).first()["auc"]
+    assert auc > 0.8, auc
