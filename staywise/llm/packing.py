@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.pieces import ID_TYPE, encoder
+from staywise.llm.pieces import ID_TYPE, TEXTS_AT_ONCE, encoder
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 SEQUENCES_PER_TASK = 1 << 40
@@ -137,9 +137,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
                 del rows[:ROWS_PER_BATCH]
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                laid(packer.add(doc_id, np.frombuffer(encode([text.as_py()])[0] + end, ID_TYPE)))
-                yield from full(ROWS_PER_BATCH)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                docs = batch.slice(at, TEXTS_AT_ONCE)
+                for doc_id, ids in zip(docs["doc_id"].to_pylist(), encode(docs["text"].to_pylist())):
+                    laid(packer.add(doc_id, np.frombuffer(ids + end, ID_TYPE)))
+                    yield from full(ROWS_PER_BATCH)
         laid(packer.finish())
         yield from full(1)
 

@@ -8,7 +8,7 @@ its pieces in order. Words repeat, so most pieces are looked up, not encoded.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 
@@ -16,7 +16,9 @@ import numpy as np
 # break. Rarer white space stays inside a piece: libraries differ on what counts.
 PIECE = re.compile(r"\s*\S+(?:[^\S \t\n\r]\s*\S*)*|\s+")
 ID_TYPE = np.dtype("<u4")
-MEMO_PIECES = 1_000_000
+LATIN_END = "\u0250"  # letters before it are letters to every version of Unicode
+MEMO_PIECES = 2_500_000
+TEXTS_AT_ONCE = 500
 
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -30,32 +32,29 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.memo: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of each text as bytes; a missing text has none."""
-        return [self._encode_one(text) if text else b"" for text in texts]
-
-    def _encode_one(self, text: str) -> bytes:
-        pieces = PIECE.findall(text)
-        memo = self.memo
-        try:
-            return b"".join([memo[p] for p in pieces])
-        except KeyError:
-            self._learn({p for p in pieces if p not in memo}, pieces)
-        return b"".join([self.memo[p] for p in pieces])
-
-    def _learn(self, missing: set[str], pieces: list[str]) -> None:
-        if len(self.memo) + len(missing) > MEMO_PIECES:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as bytes; a missing text has none. Pieces new to the memo are encoded together."""
+        cut = [PIECE.findall(text) if text else [] for text in texts]
+        missing = set(chain.from_iterable(cut)).difference(self.memo)
+        if missing and len(self.memo) + len(missing) > MEMO_PIECES:
             self.memo = {}
-            missing = set(pieces)
-        new = list(missing)
-        encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        owners = np.array(encoded.word_ids, np.int64)
-        ends = (np.cumsum(np.bincount(owners, minlength=len(new))) * ID_TYPE.itemsize).tolist()
-        start = 0
-        for piece, end in zip(new, ends):
-            self.memo[piece] = ids[start:end]
-            start = end
+            missing = set(chain.from_iterable(cut))
+        if missing:
+            self._learn(missing)
+        ids_of = self.memo.__getitem__
+        return [b"".join(map(ids_of, pieces)) for pieces in cut]
+
+    def _learn(self, missing: set[str]) -> None:
+        # A stop or comma after a letter is a word of its own, so the rest is often known already.
+        closed = [p for p in missing if p[-1] in ".," and p[-2:-1].isalpha() and p[-2] < LATIN_END]
+        new = list(missing.difference(closed).union([p[:-1] for p in closed], ".,").difference(self.memo))
+        if new:
+            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, ID_TYPE).tobytes()
+            owners = np.array(encoded.word_ids, np.int64)
+            ends = (np.cumsum(np.bincount(owners, minlength=len(new))) * ID_TYPE.itemsize).tolist()
+            self.memo.update(zip(new, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+        self.memo.update([(p, self.memo[p[:-1]] + self.memo[p[-1]]) for p in closed])
 
 
 def encoder(tokenizer_file: str) -> PieceEncoder:

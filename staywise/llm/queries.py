@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm import host_rules, mixing, packing, sharding, text_quality, token_cache, token_files
+from staywise.llm import hash_forest, host_rules, jaccard_join, katz, mixing, packing, sharding, text_quality, token_cache, token_files
 from staywise.session import ensure_checkpoint_dir, work_path
 
 MAX_CONTEXT = 2048
@@ -82,3 +82,24 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     weights = text_quality.learn_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     scored = text_quality.score_quality(docs, weights)
     return scored.select("doc_id", (text_quality.fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of every document that shares 85% of its four-word shingles with another."""
+    joined = jaccard_join.near_copies(_documents(spark, tables).select("doc_id", "text"), words=4, least=0.85)
+    return joined.select("doc_id", "n_shingles", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
+    return hash_forest.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def language_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    docs = _documents(spark, tables).select("doc_id", "text")
+    held_out = text_quality.fold(F.col("doc_id"), 10) == 0
+    model = katz.fit(docs.filter(~held_out), work_path(spark, "language-model"))
+    scored = katz.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("bigint")})
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

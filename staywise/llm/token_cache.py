@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.pieces import ID_TYPE, encoder
+from staywise.llm.pieces import ID_TYPE, TEXTS_AT_ONCE, encoder
 
 CACHE_SCHEMA = "digest BINARY, n_tokens BIGINT, version STRING"
 
@@ -65,8 +65,10 @@ def count_tokens(
     def encode(batches):
         ids = encoder(tokenizer_file)
         for batch in batches:
-            counts = [len(x) // ID_TYPE.itemsize for x in ids.encode(batch["_text"])]
-            yield pd.DataFrame({"digest": batch["_digest"], "n_tokens": counts})
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.iloc[at : at + TEXTS_AT_ONCE]
+                counts = [len(x) // ID_TYPE.itemsize for x in ids.encode(list(rows["_text"]))]
+                yield pd.DataFrame({"digest": rows["_digest"], "n_tokens": counts})
 
     new = misses.mapInPandas(encode, "digest BINARY, n_tokens BIGINT")
     new.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(cache_dir)

@@ -16,11 +16,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywise.llm.pieces import ID_TYPE, encoder
+from staywise.llm.pieces import ID_TYPE, TEXTS_AT_ONCE, encoder
 
 SCHEMA = "part INT, part_start BIGINT, doc_id BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
 NAMES = ["part", "part_start", "doc_id", "n_tokens", "ids"]
-ROWS_PER_BATCH = 256
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0, partitions: int | None = None) -> None:
@@ -39,8 +38,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         part, before = TaskContext.get().partitionId(), 0
         end = np.array([end_id], ID_TYPE).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_PER_BATCH):
-                rows = batch.slice(at, ROWS_PER_BATCH)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(at, TEXTS_AT_ONCE)
                 tokens = [x + end for x in ids.encode(rows["text"].to_pylist())]
                 sizes = np.array([len(x) for x in tokens], np.int64) // ID_TYPE.itemsize
                 ends = np.cumsum(sizes)
