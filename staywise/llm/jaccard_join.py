@@ -7,7 +7,7 @@ beyond its region a document must be copied so that no close pair is parted.
 Texts without a common shingle are all equally far apart, and no pivot divides
 those. The first regions are therefore single shingles: close documents share
 one of their first few, rarest first. Within such a region pivots are chosen on
-shingle counts over 64 buckets, whose difference never exceeds that of the sets.
+shingle counts over 256 buckets, whose difference never exceeds that of the sets.
 What meets round one pivot is compared on whole sets; large regions are divided
 again round new pivots.
 """
@@ -31,7 +31,7 @@ from staywise.session import ensure_checkpoint_dir, work_path
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 MIX = np.uint64(0x9E3779B97F4A7C15)
-BUCKETS = 64
+BUCKETS = 256
 MEMO_WORDS = 1_000_000
 COMMON_SAMPLE = 2000
 CELL = 1024  # documents that one matrix product compares
@@ -46,7 +46,7 @@ class Shingler:
 
     def shingles(self, text: str | None) -> np.ndarray:
         """Distinct runs of ``words`` words; a shorter text is one shingle, one without words has none."""
-        words = WORD.findall((text or "").translate(LOWER))
+        words = WORD.findall(text or "")
         if not words:
             return np.zeros(0, np.uint64)
         memo = self.memo
@@ -55,7 +55,7 @@ class Shingler:
             memo.clear()
             new = set(words)
         for w in new:
-            memo[w] = xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace"))
+            memo[w] = xxhash.xxh3_64_intdigest(w.translate(LOWER).encode("utf-8", "replace"))
         hashes = np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
         width = min(self.words, len(words))
         runs = np.full(len(words) - width + 1, width, np.uint64)
@@ -93,7 +93,7 @@ def _sketch(docs: DataFrame, words: int, least: float) -> DataFrame:
                 at = np.searchsorted(common.value, s)
                 late = common.value[np.minimum(at, len(common.value) - 1)] == s if len(common.value) else np.zeros(len(s), bool)
                 first = np.concatenate([s[~late], s[late]])[: len(s) - math.ceil(least * len(s) - 1e-9) + 1]
-                counts = np.minimum(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=BUCKETS), 65535)
+                counts = np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=BUCKETS), 65535)
                 digest = np.array(xxhash.xxh3_64_intdigest(s.tobytes()), np.uint64).astype(np.int64).item()
                 rows.append((digest, len(s), counts.astype("<u2").tobytes(), first.astype(np.int64)))
             types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
@@ -111,7 +111,8 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
     The first document that no pivot is near becomes a pivot. Close sets differ in
     at most ``part`` of their sizes' sum. For any document close to one near the
     pivot, the triangle inequality bounds the distance by the sum of two such
-    parts; all documents within that bound join the pivot's region.
+    parts; of the documents within that bound, those that are close to one near the
+    pivot join its region.
     """
     part = (1 - least) / (1 + least)
 
@@ -120,11 +121,21 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
         while free.any():
             p = int(free.argmax())
             apart = np.abs(counts - counts[p]).sum(axis=1)
-            free &= apart > part * (sizes + sizes[p])
+            near = free & (apart <= part * (sizes + sizes[p]))
+            free &= ~near
             free[p] = False
-            window = apart <= part * (sizes + sizes[p] + 2 * np.minimum(sizes, sizes[p]) / least) + 1e-6
-            if window.sum() > 1:
-                yield sets[p], sets[window]
+            if near.sum() < 2:  # any link of the pivot is met in the region of an earlier one
+                continue
+            near[p] = True
+            around = np.flatnonzero(~near & (apart <= part * (sizes + sizes[p] + 2 * np.minimum(sizes, sizes[p]) / least) + 1e-6))
+            reached = []
+            for i in np.flatnonzero(near):  # of the documents around, those that are close to one near the pivot
+                if not len(around):
+                    break
+                close = np.abs(counts[around] - counts[i]).sum(axis=1) <= part * (sizes[around] + sizes[i])
+                reached.append(around[close])
+                around = around[~close]
+            yield sets[p], sets[np.concatenate([np.flatnonzero(near), *reached])]
 
     held: list[pa.RecordBatch] = []
     for batch in chain(rows, [None]):
@@ -212,25 +223,21 @@ def _spanning(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> Iter
                     yield int(rows[other]), int(columns[c])
 
 
-def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
-    """All rows of ``docs`` with ``n_shingles``, ``component_id`` and ``component``, from whole texts in ``text``.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a digest of the text, by which what is found for a text goes back to all rows that hold it."""
+    return docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
 
-    Two documents link when their sets of ``words``-word shingles (A-Z in lower
-    case) share at least ``least`` of their union. ``component_id`` is the smallest
-    ``doc_id`` reachable by links, ``component`` a key that is the same for them
-    and no others. Texts without words link with nothing: they have 0 shingles,
-    their own id and no key. Equal sets are compared once, however many rows
-    hold them. Columns of the three names are replaced.
-    """
+
+def _groups(docs: DataFrame, words: int, least: float) -> tuple[DataFrame, DataFrame]:
+    """What was found per row (``doc_id, _text_key, _n, component``), and each component's smallest id."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     path = work_path(spark, "shingles")
-    _sketch(docs.drop("n_shingles", "component_id", "component"), words, least).withColumn(
-        "_row", F.monotonically_increasing_id()
-    ).write.parquet(path)
+    keyed = _keyed(docs.select("doc_id", "text"))
+    _sketch(keyed, words, least).drop("text").write.parquet(path)
     stored = spark.read.parquet(path)
 
-    sets = stored.filter("_set is not null").select("_set", "_row", "_n", "_counts", "_prefix").dropDuplicates(["_set"])
+    sets = stored.filter("_set is not null").select("_set", "_text_key", "_n", "_counts", "_prefix").dropDuplicates(["_set"])
     # Shingles held by the same sets say the same: one of them is enough.
     of_key, of_group = Window.partitionBy("key"), Window.partitionBy("_times", "_who")
     groups = (
@@ -243,35 +250,56 @@ def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFram
     )
     dealt = groups.join(sets.select("_set", "_n", "_counts"), "_set").repartition("key")
     dealt = dealt.sortWithinPartitions("key", F.xxhash64("_set")).select("key", "_set", "_n", "_counts")
-    regions = dealt.mapInArrow(lambda rows: _regions(rows, least), "pivot BIGINT, _set BIGINT").distinct().checkpoint()
+    regions = dealt.mapInArrow(lambda rows: _regions(rows, least), "pivot BIGINT, _set BIGINT")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
             found = pa.array([shingler.shingles(t).tobytes() for t in batch["text"].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["_set"], found], ["_set", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["region"], batch["_set"], found], ["region", "_set", "shingles"])
 
     def join_region(table: pa.Table) -> pa.Table:
         ids = table["_set"].to_pylist()
         links = list(close_links([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], least))
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
-    one_row = regions.select("_set").distinct().join(sets.select("_set", "_row"), "_set").select("_row")
-    texts = stored.select("_row", "_set", "text").join(one_row, "_row").select("_set", "text")
-    whole = texts.mapInArrow(whole_sets, "_set BIGINT, shingles BINARY")
-    links = regions.join(whole, "_set").groupBy("pivot").applyInArrow(join_region, "a BIGINT, b BIGINT")
+    # Regions that share documents become one, so that each whole set travels once.
+    merged = connected_components(regions.toDF("a", "b")).toDF("_set", "region")
+    wanted = merged.join(sets.select("_set", "_text_key"), "_set")
+    texts = keyed.select("_text_key", "text").join(wanted, "_text_key").dropDuplicates(["_text_key"]).select("region", "_set", "text")
+    whole = texts.mapInArrow(whole_sets, "region BIGINT, _set BIGINT, shingles BINARY")
+    links = whole.groupBy("region").applyInArrow(join_region, "a BIGINT, b BIGINT")
     roots = connected_components(links).select(F.col("node").alias("_node"), "root")
+    found = stored.select("doc_id", "_text_key", "_n", "_set").join(roots, F.col("_set") == F.col("_node"), "left")
+    found = found.select("doc_id", "_text_key", "_n", F.coalesce("root", "_set").alias("component"))
+    return found, found.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
 
-    member = stored.select("_row", "_set", "doc_id").join(roots, F.col("_set") == F.col("_node"), "left")
-    member = member.select("_row", "doc_id", F.coalesce("root", "_set").alias("component"))
-    lowest = member.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labelled = member.join(lowest, "component", "left").select("_row", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return stored.withColumnRenamed("_n", "n_shingles").drop("_set", "_counts", "_prefix").join(labelled, "_row").drop("_row")
+
+def near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
+    """All rows of ``docs`` with ``n_shingles``, ``component_id`` and ``component``, from whole texts in ``text``.
+
+    Two documents link when their sets of ``words``-word shingles (A-Z in lower
+    case) share at least ``least`` of their union. ``component_id`` is the smallest
+    ``doc_id`` reachable by links, ``component`` a key that is the same for them
+    and no others. Texts without words link with nothing: they have 0 shingles,
+    their own id and no key. Equal sets are compared once, however many rows
+    hold them. Columns of the three names are replaced.
+    """
+    found, lowest = _groups(docs, words, least)
+    labels = found.select("_text_key", F.col("_n").alias("n_shingles"), "component").distinct().join(lowest, "component", "left")
+    joined = _keyed(docs.drop("n_shingles", "component_id", "component")).join(labels, "_text_key").drop("_text_key")
+    return joined.withColumn("component_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
     """One row of every group of linked documents, that with the smallest id; rows without words all stay."""
-    labelled = near_copies(docs.withColumn("_copy", F.xxhash64("doc_id", "text")), words, least)
-    first = Window.partitionBy("component").orderBy(F.col("doc_id").asc_nulls_last(), "_copy")
-    ranked = labelled.filter("component is not null").withColumn("_rank", F.row_number().over(first)).filter("_rank = 1")
-    return ranked.select(docs.columns).union(labelled.filter("component is null").select(docs.columns))
+    found, _ = _groups(docs, words, least)
+    # Missing ids come last, so a group without any id keeps a row too.
+    row = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_text_key")
+    kept = found.filter("component is not null").groupBy("component").agg(F.min(row).alias("_kept")).select("_kept.*")
+    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("_text_key").alias("_kept_key"))
+    keyed = _keyed(docs)
+    same = (F.col("_text_key") == F.col("_kept_key")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
+    one_each = keyed.join(kept, same, "left_semi").dropDuplicates(["_text_key", "doc_id"])
+    wordless = docs.filter(~F.coalesce("text", F.lit("")).rlike(WORD.pattern))
+    return one_each.select(docs.columns).union(wordless.select(docs.columns))
