@@ -90,10 +90,8 @@ def leaf_values(gbt: GBTClassificationModel) -> list[list[float]]:
     return [[float(v) for v in _PREDICT.findall(chunk)] for chunk in trees]
 
 
-def staged_margins(
-    model: PipelineModel, df: DataFrame, keep: Sequence[str], rounds: int | None = None
-) -> DataFrame:
-    """Rows (keep..., round, margin): the margin after each of the first ``rounds`` trees."""
+def _contributions(model: PipelineModel, df: DataFrame, keep: Sequence[str], rounds: int | None) -> DataFrame:
+    """``keep`` columns and ``_contrib``, what each of the first ``rounds`` trees adds to the margin."""
     gbt = booster(model)
     values = leaf_values(gbt)
     weights = list(gbt.treeWeights)
@@ -108,7 +106,14 @@ def staged_margins(
         F.sequence(F.lit(1), F.lit(m)),
         lambda i: F.element_at(w, i) * F.element_at(F.element_at(table, i), F.element_at("_lv", i).cast("int") + 1),
     )
-    exploded = with_leaves.select(*keep, F.posexplode(contrib).alias("_pos", "_c"))
+    return with_leaves.select(*keep, contrib.alias("_contrib"))
+
+
+def staged_margins(
+    model: PipelineModel, df: DataFrame, keep: Sequence[str], rounds: int | None = None
+) -> DataFrame:
+    """Rows (keep..., round, margin): the margin after each of the first ``rounds`` trees."""
+    exploded = _contributions(model, df, keep, rounds).select(*keep, F.posexplode("_contrib").alias("_pos", "_c"))
     running = Window.partitionBy(*keep).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     return exploded.select(*keep, (F.col("_pos") + 1).alias("round"), F.sum("_c").over(running).alias("margin"))
 
@@ -120,8 +125,8 @@ def probability_from_margin(margin: Column) -> Column:
 
 def scores_at_round(model: PipelineModel, df: DataFrame, rounds: int, keep: Sequence[str] = ("anchor", "user_id")) -> DataFrame:
     """P(label 1) from the first ``rounds`` trees only."""
-    staged = staged_margins(model, df, keep, rounds).where(F.col("round") == rounds)
-    return staged.select(*keep, probability_from_margin(F.col("margin")).alias("score"))
+    margin = F.aggregate("_contrib", F.lit(0.0), lambda total, x: total + x)
+    return _contributions(model, df, keep, rounds).select(*keep, probability_from_margin(margin).alias("score"))
 
 
 def auc_curve(model: PipelineModel, valid: DataFrame, keep: Sequence[str] = ("anchor", "user_id")) -> list[tuple[int, float]]:
@@ -171,8 +176,8 @@ def fit_early_stopping(
     1..R, where R stops ``patience`` rounds after the best or at
     ``max_rounds`` (see ``stopping_point``).
     """
-    # One fit of twice the patience usually covers the best round and the rounds after it.
-    fitted = min(max_rounds, 2 * patience)
+    # The best round often comes early, and the rule stops soon after the patience has passed.
+    fitted = min(max_rounds, patience + max(patience // 5, 1))
     valid = valid.where(F.col("label").isNotNull())
     while True:
         model = fit_boosted(train, features, replace(params, rounds=fitted))
@@ -200,14 +205,22 @@ def fold_result(
     features: Sequence[str],
     params: BoostParams = BoostParams(),
     max_rounds: int = 2000,
-    patience: int = 150,
+    patience: int | None = 150,
     threshold: float = THRESHOLD,
 ) -> dict:
-    """Fit on the other folds with early stopping; AUC, F1 at ``threshold``, best round and importances of ``fold``."""
+    """AUC, F1 at ``threshold``, best round and importances of ``fold``, fitted on the other folds.
+
+    Without a ``patience`` all of ``params.rounds`` are fitted and used."""
     train = data.where(F.col("fold") != fold)
     valid = data.where(F.col("fold") == fold)
-    fit = fit_early_stopping(train, valid, features, params, max_rounds, patience)
-    scored = scores_at_round(fit.model, valid, fit.best_round).join(valid.select("anchor", "user_id", "label"), ["anchor", "user_id"])
+    if patience is None:
+        model = fit_boosted(train, features, params)
+        scored = score(model, valid.where(F.col("label").isNotNull()), keep=["label"])
+        best_round, auc = len(booster(model).trees), roc_auc(scored, []).first()["auc"]
+    else:
+        fit = fit_early_stopping(train, valid, features, params, max_rounds, patience)
+        model, best_round, auc = fit.model, fit.best_round, fit.best_auc
+        scored = scores_at_round(model, valid, best_round, keep=["label"])
     y = F.col("label") == 1
     pred = F.col("score") >= F.lit(threshold)
     counts = scored.agg(
@@ -215,10 +228,10 @@ def fold_result(
     ).select(f1_expr(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1")).first()
     return {
         "fold": fold,
-        "auc": fit.best_auc,
+        "auc": auc,
         "f1": float(counts["f1"]),
-        "best_round": fit.best_round,
-        "importances": feature_importances(fit.model, features),
+        "best_round": best_round,
+        "importances": feature_importances(model, features),
     }
 
 
@@ -228,7 +241,7 @@ def cross_validate(
     params: BoostParams = BoostParams(),
     folds: int = 10,
     max_rounds: int = 2000,
-    patience: int = 150,
+    patience: int | None = 150,
     threshold: float = THRESHOLD,
     parallelism: int = 10,
 ) -> list[dict]:

@@ -110,7 +110,7 @@ def approx_trailing_distinct(
     anchors: Sequence[int] = ANCHORS,
     window: int = WINDOW,
     lookbacks: Sequence[int] = LOOKBACKS_V2,
-    lg_config_k: int = 12,
+    lg_config_k: int = 14,
 ) -> DataFrame:
     """Approximate distinct authors and videos per lookback, from mergeable daily sketches.
 

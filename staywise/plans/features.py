@@ -122,7 +122,7 @@ def _v1_blocks() -> list[Block]:
     gaps = U.gap_summary(U.row_gap_aggs("launch"))
     for stat in ("max", "min", "avg", "var"):
         launch.add(f"launch_diff_{stat}", gaps[stat], -1)
-    launch.add("total_launch_count", gaps["rows"], -1)
+    launch.add("total_launch_count", F.nullif(gaps["rows"], F.lit(0)), -1)
     launch.add("_launch_window_rows", U.count_in("launch", WINDOW), 0)
     launch.derive("avg_launch_after_reg", _rate("_launch_window_rows"), -1)
     zero, ratio = U.consecutive_aggs()
@@ -140,7 +140,7 @@ def _v1_blocks() -> list[Block]:
     gaps = U.gap_summary(U.row_gap_aggs("create"))
     for stat in ("max", "min", "avg", "var"):
         create.add(f"create_diff_{stat}", gaps[stat], -1)
-    create.add("total_create_count", gaps["rows"], -1)
+    create.add("total_create_count", F.nullif(gaps["rows"], F.lit(0)), -1)
 
     act = Block("act")
     rec = U.recency_aggs("act", "act")
@@ -214,7 +214,7 @@ def _v2_blocks() -> list[Block]:
         gaps = U.gap_summary(U.row_gap_aggs("launch", lookback=lb))
         for stat in ("max", "min", "avg", "var"):
             launch.add(f"launch_diff_{stat}_in_{lb}", gaps[stat], -1)
-        launch.add(f"total_launch_count_in_{lb}", gaps["rows"], -1)
+        launch.add(f"total_launch_count_in_{lb}", F.nullif(gaps["rows"], F.lit(0)), -1)
     launch.add("is_in_con", U.in_streak_agg(), 0)
     launch.add("launch_diff_last", U.last_gap_agg(), -1)
 
@@ -235,7 +235,7 @@ def _v2_blocks() -> list[Block]:
         stats = U.daily_value_stats(F.col("n"), U.is_log("act") & U.within(lb), f"s{lb}_")
         for name, expr in zip(("max", "min", "avg", "median", "var"), stats):
             act.add(f"day_act_{name}_in_{lb}", expr, -1)
-        act.add(f"act_day_count_in_{lb}", stats[5], -1)
+        act.add(f"act_day_count_in_{lb}", F.nullif(stats[5], F.lit(0)), -1)
     return [launch, create, act]
 
 
@@ -288,7 +288,7 @@ def _v3_blocks(window: int) -> list[Block]:
         stats = U.daily_value_stats(F.col("n"), U.is_log("act") & U.within(lb), f"s{lb}_")
         for name, expr in zip(("max", "min", "mean", "median", "var"), stats):
             act.add(f"day_act_{name}_in_{lb}", expr, -1)
-        act.add(f"act_day_count{lb}", stats[5], -1)
+        act.add(f"act_day_count{lb}", F.nullif(stats[5], F.lit(0)), -1)
     act.add("_act_window_rows", U.count_in("act", window), 0)
     act.derive("avg_act_after_reg", _rate("_act_window_rows"), -1)
     act.add("last_act_distance", U.recency_aggs("act", "act")[1], -1)

@@ -362,9 +362,8 @@ def importance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from staywise.operators.reports import importance_report as report
 
     out = report(read_table(spark, tables_dir, "feature_gains"))
-    path = work_path(spark, "importance_report")
-    write_csv(out, path)
-    return spark.read.option("header", "true").schema(out.schema).csv(path)
+    write_csv(out, work_path(spark, "importance_report"))
+    return out
 
 
 def metric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

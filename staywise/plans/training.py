@@ -48,26 +48,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Rows of a feature table per partition when models read it: about 100 MB of doubles.
-ROWS_PER_PARTITION = 250_000
-
-
-def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Fewer partitions for a small table, so each model fit runs few, full tasks.
-
-    A learner runs several Spark jobs per boosting round or tree level; on a
-    small table, many near-empty partitions only add scheduling. Large tables
-    keep their partitions (coalescing never shuffles or grows them).
-    """
-    rows = df.count()
-    target = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
-
-
 def feature_table(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
     """The labelled feature table of one set for all three snapshots, checkpointed."""
     build = {1: FT.features_v1, 2: FT.features_v2, 3: FT.features_v3}[version]
-    return checkpointed(sized(checkpointed(build(read_logs(spark, tables_dir)))))
+    return checkpointed(build(read_logs(spark, tables_dir)))
 
 
 def _train(table: DataFrame) -> DataFrame:
@@ -110,7 +94,8 @@ def run_prediction(spark: SparkSession, tables_dir: str, out_dir: str, folds: in
 
     Writes the labelled feature table partitioned by anchor, the scores with a
     header, the selected ids one per line, and a cross-validation report of AUC
-    and F1 at 0.396 per fold with the importances summed over the folds.
+    and F1 at 0.396 per fold, for the same number of rounds as the scores come
+    from, with the importances summed over the folds.
     """
     table = feature_table(spark, tables_dir, 1)
     sinks.write_table(table, os.path.join(out_dir, "features"), partition_by=["anchor"])
@@ -118,7 +103,7 @@ def run_prediction(spark: SparkSession, tables_dir: str, out_dir: str, folds: in
     sinks.write_scores(scored, os.path.join(out_dir, "scores"))
     selected = scored.where(F.col("score") >= F.lit(THRESHOLD)).select("user_id")
     sinks.write_id_list(selected, os.path.join(out_dir, "selected"))
-    report, importances = cross_validation_report(spark, table, folds=folds, parallelism=parallelism)
+    report, importances = cross_validation_report(spark, table, folds=folds, parallelism=parallelism, patience=None)
     sinks.write_csv(report, os.path.join(out_dir, "validation"))
     sinks.write_csv(importances, os.path.join(out_dir, "importances"))
     return selected
@@ -218,10 +203,11 @@ def cross_validation_report(
     folds: int = 10,
     parallelism: int = 10,
     run_id: str = "cv",
+    patience: int | None = 150,
 ) -> tuple[DataFrame, DataFrame]:
     """Per-fold (fold, auc, f1, best_round) and importances summed over folds as percentages."""
-    data = checkpointed(sized(labelled_folds(table, folds)))
-    results = B.cross_validate(data, FT.MAIN_FEATURES, params, folds=folds, parallelism=parallelism)
+    data = checkpointed(labelled_folds(table, folds))
+    results = B.cross_validate(data, FT.MAIN_FEATURES, params, folds=folds, parallelism=parallelism, patience=patience)
     report = spark.createDataFrame(
         [(r["fold"], r["auc"], r["f1"], r["best_round"]) for r in results], "fold INT, auc DOUBLE, f1 DOUBLE, best_round INT"
     )
@@ -255,7 +241,7 @@ def repeated_cv_by_seed_to(
     patience: int = 150,
 ) -> DataFrame:
     table = feature_table(spark, tables_dir, 1)
-    data = checkpointed(sized(labelled_folds(table, 10))).cache()
+    data = checkpointed(labelled_folds(table, 10)).cache()
     # Every (seed, fold) fit is independent; one pool keeps all cores busy across seeds.
     tasks = [(seed, fold) for seed in seeds for fold in range(10)]
     params = lambda seed: replace(BAG_PARAMS, seed=seed)
@@ -277,7 +263,7 @@ def repeated_cv_by_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def out_of_fold_scores(spark: SparkSession, tables_dir: str, k: int = 10, parallelism: int = 10) -> DataFrame:
     """Every labelled row scored by two boosters fitted on the folds that exclude it."""
     table = feature_table(spark, tables_dir, 1)
-    data = checkpointed(sized(labelled_folds(table, k))).cache()
+    data = checkpointed(labelled_folds(table, k)).cache()
 
     def fold_scores(fold: int) -> DataFrame:
         train, held = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)

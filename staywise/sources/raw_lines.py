@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -48,7 +48,7 @@ LONG_MAX = 2**63 - 1
 
 def _number(field: Column) -> Column:
     """ASCII digits, optionally followed by '.' and zeros only, as a decimal; else NULL."""
-    ok = field.rlike(r"^[0-9]+(\.0+)?$")
+    ok = field.rlike(r"^[0-9]+(\.0+)?\z")
     digits = F.regexp_extract(field, r"^([0-9]+)", 1)
     return F.when(ok, digits.try_cast("decimal(38,0)"))
 
@@ -60,10 +60,10 @@ def parse_raw_lines(lines: DataFrame) -> DataFrame:
     device_type, page, video_id, author_id, action_type.
     """
     text = F.col("line")
-    text = F.regexp_replace(text, r"\r$", "")
+    text = F.regexp_replace(text, r"\r\z", "")
     text = F.regexp_replace(text, r"^\x{FEFF}", "")
     fields = F.split(text, "\t", -1)
-    df = lines.select("line_id", "kind", F.transform(fields, lambda f: F.regexp_replace(f, "^[ \\t]+|[ \\t]+$", "")).alias("_f"))
+    df = lines.select("line_id", "kind", F.transform(fields, lambda f: F.regexp_replace(f, "^[ \\t]+|[ \\t]+\\z", "")).alias("_f"))
     n = F.size(F.col("_f"))
 
     checks: list[tuple[Column, str]] = []
@@ -153,15 +153,16 @@ def read_raw_log(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read headerless tab-separated log files of one ``kind`` as raw lines for ``parse_raw_lines``.
 
     Files are read as plain text, one row per line, so no line is dropped or
-    split by a CSV reader before it is checked. ``line_id`` is unique within
-    the read (a hash of the file name and the row's position id) and
-    ``line_no`` is the position id plus one.
+    split by a CSV reader before it is checked. ``line_id`` is a hash of the file
+    name, the line and how many equal lines come before it in the file, so it
+    stays the same however files are split. ``line_no`` grows with the position.
     """
     if kind not in KIND_FIELDS:
         raise ValueError(f"unknown log kind {kind!r}; expected one of {sorted(KIND_FIELDS)}")
-    text = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
+    text = spark.read.text(path).select("value", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"))
+    repeat = F.row_number().over(Window.partitionBy("_file", "value").orderBy("_pos"))
     return text.select(
-        F.xxhash64(F.input_file_name(), F.col("_pos")).alias("line_id"),
+        F.xxhash64("_file", "value", repeat).alias("line_id"),
         F.lit(kind).alias("kind"),
         (F.col("_pos") + 1).alias("line_no"),
         F.col("value").alias("line"),
