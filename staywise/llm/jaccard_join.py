@@ -171,7 +171,11 @@ def close_links(sets: list[np.ndarray], least: float) -> Iterator[tuple[int, int
 def _overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sizes of intersection and union of each set in ``rows`` with each in ``columns``, from matrix products over blocks of shingles."""
     a, b = [sets[i] for i in rows], [sets[i] for i in columns]
-    shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    if rows is columns:  # a shingle of one set alone counts only towards the set itself
+        found, times = np.unique(np.concatenate(a), return_counts=True)
+        shared = found[times > 1]
+    else:
+        shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
     common = np.zeros((len(a), len(b)), np.float32)
     spots = [[np.searchsorted(shared, s[np.isin(s, shared, assume_unique=True)]) for s in side] for side in (a, b)]
     for at in range(0, len(shared), 4096):
@@ -192,13 +196,14 @@ def _join(sets: list[np.ndarray], members: np.ndarray, least: float) -> Iterator
         apart = 1 - common / union
         near = apart <= apart.min(axis=1, keepdims=True) + 2 * (1 - least) + 1e-6
         regions = [members[near[:, p]] for p in range(len(pivots))]
-    if regions and max(map(len, regions)) <= 0.7 * len(members):
+    if regions and 2 * sum(len(r) ** 2 for r in regions) <= len(members) ** 2:  # dividing halves the pairs to compare
         for region in regions:
             yield from _join(sets, region, least)
         return
     for i in range(0, len(members), CELL):  # pivots no longer divide these: compare block by block
         for j in range(i, len(members), CELL):
-            rows, columns = members[i : i + CELL], members[j : j + CELL]
+            rows = members[i : i + CELL]
+            columns = rows if i == j else members[j : j + CELL]
             common, union = _overlaps(sets, rows, columns)
             linked = 100 * common.astype(np.float64) >= round(100 * least) * union.astype(np.float64)
             yield from _spanning(linked, rows, columns)
