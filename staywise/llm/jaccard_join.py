@@ -7,7 +7,7 @@ beyond its region a document must be copied so that no close pair is parted.
 Texts without a common shingle are all equally far apart, and no pivot divides
 those. The first regions are therefore single shingles: close documents share
 one of their first few, rarest first. Within such a region pivots are chosen on
-shingle counts over 256 buckets, whose difference never exceeds that of the sets.
+shingle counts over 128 buckets, whose difference never exceeds that of the sets.
 What meets round one pivot is compared on whole sets; large regions are divided
 again round new pivots.
 """
@@ -31,10 +31,11 @@ from staywise.session import ensure_checkpoint_dir, work_path
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 MIX = np.uint64(0x9E3779B97F4A7C15)
-BUCKETS = 256
+BUCKETS = 128
 MEMO_WORDS = 1_000_000
 COMMON_SAMPLE = 2000
-CELL = 1024  # documents that one matrix product compares
+CELL = 1024  # sets up to which a region is joined undivided
+PIVOTS = 16
 SKETCH = "_set BIGINT, _n BIGINT, _counts BINARY, _prefix ARRAY<BIGINT>"
 
 
@@ -93,9 +94,9 @@ def _sketch(docs: DataFrame, words: int, least: float) -> DataFrame:
                 at = np.searchsorted(common.value, s)
                 late = common.value[np.minimum(at, len(common.value) - 1)] == s if len(common.value) else np.zeros(len(s), bool)
                 first = np.concatenate([s[~late], s[late]])[: len(s) - math.ceil(least * len(s) - 1e-9) + 1]
-                counts = np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=BUCKETS), 65535)
+                counts = np.minimum(np.bincount((s % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS), 255)
                 digest = np.array(xxhash.xxh3_64_intdigest(s.tobytes()), np.uint64).astype(np.int64).item()
-                rows.append((digest, len(s), counts.astype("<u2").tobytes(), first.astype(np.int64)))
+                rows.append((digest, len(s), counts.astype(np.uint8).tobytes(), first.astype(np.int64)))
             types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
             added = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "_set", "_n", "_counts", "_prefix"])
@@ -150,7 +151,7 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
         cuts = np.flatnonzero(np.diff(keys)) + 1
         done = len(keys) if batch is None else int(cuts[-1]) if len(cuts) else 0
         sets, sizes = table["_set"].to_numpy(), table["_n"].to_numpy().astype(float)
-        counts = np.frombuffer(b"".join(table["_counts"].to_pylist()), "<u2").reshape(-1, BUCKETS).astype(np.int32)
+        counts = np.frombuffer(b"".join(table["_counts"].to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int32)
         out = [r for a, b in zip([0, *cuts], [*cuts, len(keys)]) if b <= done for r in deal(sets[a:b], sizes[a:b], counts[a:b])]
         held = table.slice(done).to_batches()
         if out:
@@ -161,71 +162,48 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
 def close_links(sets: list[np.ndarray], least: float) -> Iterator[tuple[int, int]]:
     """Pairs of places in ``sets`` that connect all sets linked by a similarity of ``least`` or more.
 
-    Up to ``CELL`` sets are compared at once. More are dealt to their nearest of
-    a few pivots, and also to any pivot not further than twice the greatest
-    distance of a link beyond that; each region is then joined in the same way.
+    Over ``CELL`` sets are dealt to their nearest of a few pivots, and also to any
+    pivot not further than twice the greatest distance of a link beyond that; each
+    region is then joined in the same way, unless dividing would save no work.
     """
     yield from _join(sets, np.arange(len(sets)), least)
 
 
-def _overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sizes of intersection and union of each set in ``rows`` with each in ``columns``, from matrix products over blocks of shingles."""
-    a, b = [sets[i] for i in rows], [sets[i] for i in columns]
-    if rows is columns:  # a shingle of one set alone counts only towards the set itself
-        found, times = np.unique(np.concatenate(a), return_counts=True)
-        shared = found[times > 1]
-    else:
-        shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
-    common = np.zeros((len(a), len(b)), np.float32)
-    spots = [[np.searchsorted(shared, s[np.isin(s, shared, assume_unique=True)]) for s in side] for side in (a, b)]
-    for at in range(0, len(shared), 4096):
-        left, right = (np.zeros((len(side), 4096), np.float32) for side in spots)
-        for matrix, side in ((left, spots[0]), (right, spots[1])):
-            for i, s in enumerate(side):
-                matrix[i, s[np.searchsorted(s, at) : np.searchsorted(s, at + 4096)] - at] = 1
-        common += left @ right.T
-    sizes = np.add.outer([len(s) for s in a], [len(s) for s in b])
-    return common, sizes - common
-
-
 def _join(sets: list[np.ndarray], members: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    regions = []
+    if len(members) < 2:
+        return
+    sizes = np.array([len(sets[i]) for i in members])
+    found, values = np.unique(np.concatenate([sets[i] for i in members]), return_inverse=True)
+    own = np.split(values, np.cumsum(sizes)[:-1])
+    marks = np.zeros(len(found), bool)
+
+    def overlaps(p: int, values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes of the intersection and union of set ``p`` with each of the sets laid end to end in ``values``."""
+        marks[own[p]] = True
+        common = np.add.reduceat(marks[values], np.cumsum(sizes) - sizes, dtype=np.int64)
+        marks[own[p]] = False
+        return common, sizes + len(own[p]) - common
+
     if len(members) > CELL:
-        pivots = members[np.linspace(0, len(members) - 1, 16).astype(int)]
-        common, union = _overlaps(sets, members, pivots)
-        apart = 1 - common / union
+        pivots = np.linspace(0, len(members) - 1, PIVOTS).astype(int)
+        apart = np.stack([1 - np.divide(*overlaps(p, values, sizes)) for p in pivots], axis=1)
         near = apart <= apart.min(axis=1, keepdims=True) + 2 * (1 - least) + 1e-6
-        regions = [members[near[:, p]] for p in range(len(pivots))]
-    if regions and 2 * sum(len(r) ** 2 for r in regions) <= len(members) ** 2:  # dividing halves the pairs to compare
-        for region in regions:
-            yield from _join(sets, region, least)
-        return
-    for i in range(0, len(members), CELL):  # pivots no longer divide these: compare block by block
-        for j in range(i, len(members), CELL):
-            rows = members[i : i + CELL]
-            columns = rows if i == j else members[j : j + CELL]
-            common, union = _overlaps(sets, rows, columns)
-            linked = 100 * common.astype(np.float64) >= round(100 * least) * union.astype(np.float64)
-            yield from _spanning(linked, rows, columns)
-
-
-def _spanning(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Enough of the links of a block to connect what all of them connect."""
-    left = linked.any(axis=1)
-    while left.any():
-        todo = [int(left.argmax())]
-        left[todo[0]] = False
-        seen = np.zeros(len(columns), bool)
-        while todo:
-            r = todo.pop()
-            for c in np.flatnonzero(linked[r] & ~seen):
-                seen[c] = True
-                if rows[r] != columns[c]:
-                    yield int(rows[r]), int(columns[c])
-                for other in np.flatnonzero(linked[:, c] & left):
-                    left[other] = False
-                    todo.append(int(other))
-                    yield int(rows[other]), int(columns[c])
+        if 2 * (near.sum(axis=0) ** 2).sum() <= len(members) ** 2:  # dividing halves the pairs to compare
+            for region in near.T:
+                yield from _join(sets, members[region], least)
+            return
+
+    # Each set that is reached is compared with those not reached yet, of which a family of copies soon leaves few.
+    left, reached = np.arange(len(members)), []
+    while len(left):
+        p = reached.pop() if reached else left[0]
+        common, union = overlaps(p, values, sizes[left])
+        linked = 100 * common >= round(100 * least) * union
+        if linked.any():
+            new = left[linked]
+            yield from ((int(members[p]), int(members[i])) for i in new if i != p)
+            reached.extend(i for i in new if i != p)
+            values, left = values[np.repeat(~linked, sizes[left])], left[~linked]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
