@@ -220,30 +220,18 @@ def first_event_delay(logs: Logs, anchors: Sequence[int] = ANCHORS, window: int
     anchors = list(anchors)
     none = F.lit(None).cast("int")
 
-    def part(df: DataFrame, day: str, launch=none, act=none, engaged=none, reg: bool = False) -> DataFrame:
-        # The earliest registration: smallest day, then smallest codes with NULL codes last.
-        key = F.struct(
-            F.col("register_day").alias("a"),
-            F.col("register_type").isNull().alias("b"),
-            F.col("register_type").alias("c"),
-            F.col("device_type").isNull().alias("d"),
-            F.col("device_type").alias("e"),
-        ) if reg else F.lit(None).cast("struct<a:int,b:boolean,c:int,d:boolean,e:int>")
-        value = F.struct("register_day", "register_type", "device_type") if reg else F.lit(None).cast(
-            "struct<register_day:int,register_type:int,device_type:int>"
-        )
+    def part(df: DataFrame, day: str, launch=none, act=none, engaged=none, register=none) -> DataFrame:
         return df.select(
             "user_id",
             F.col(day).alias("day"),
             launch.alias("launch_day"),
             act.alias("act_day"),
             engaged.alias("engaged_day"),
-            key.alias("reg_key"),
-            value.alias("reg"),
+            register.alias("register_day"),
         )
 
     rows = (
-        part(logs.register, "register_day", reg=True)
+        part(logs.register, "register_day", register=F.col("register_day"))
         .unionByName(part(logs.launch, "day", launch=F.col("day")))
         .unionByName(part(logs.create, "day"))
         .unionByName(
@@ -257,12 +245,12 @@ def first_event_delay(logs: Logs, anchors: Sequence[int] = ANCHORS, window: int
         F.min("launch_day").alias("launch_day"),
         F.min("act_day").alias("act_day"),
         F.min("engaged_day").alias("engaged_day"),
-        F.min_by("reg", "reg_key").alias("reg"),
+        F.min("register_day").alias("register_day"),
         *seen,
     )
     in_windows = F.filter(F.array(*[F.col(f"_in{t}") for t in anchors]), lambda t: t.isNotNull())
     joined = per_user.select(
-        F.explode(in_windows).alias("anchor"), "user_id", "launch_day", "act_day", "engaged_day", "reg.register_day"
+        F.explode(in_windows).alias("anchor"), "user_id", "launch_day", "act_day", "engaged_day", "register_day"
     )
     reg_day = F.when(F.col("register_day") < F.col("anchor"), F.col("register_day"))
 

@@ -1,14 +1,12 @@
 """Exact global ranks and running totals without a single-partition window.
 
-A window ordered over a whole group sends the group to one task. Instead the
-ordering key is cut into ordered buckets: each bucket's row count is a small
-table whose prefix sums give the bucket's starting rank, and rows are numbered
-only inside their bucket. Buckets follow the key's range, so their order is the
-key's order.
+A window ordered over a whole group sends the group to one task. Instead rows
+are range-partitioned in the wanted order, with ranges of nearly equal row
+counts from a sample of the keys, and written once. Rows are numbered inside
+their range; each range's rows before it come from a table of one row per range.
 
-A hot tie (say a third of all rows with score exactly 0) would still fill one
-bucket. A bucket that holds one distinct key value is therefore split again by
-ranges of the tie-breaking id, which orders rows inside a tie.
+Ties are ordered by id, which is part of the ranges too, so a hot score (say a
+third of all rows at exactly 0) is spread like any other rows.
 """
 
 from __future__ import annotations
@@ -18,107 +16,62 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staywise.session import ensure_checkpoint_dir
 
-def _scaled(value: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    """Monotone map of value in [lo, hi] onto 0 .. buckets-1 (doubles keep the order)."""
-    span = hi.cast("double") - lo.cast("double")
-    pos = (value.cast("double") - lo.cast("double")) / span * F.lit(float(buckets))
-    idx = F.when(span > 0, F.floor(pos)).otherwise(F.lit(0))
-    return F.least(F.greatest(idx, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
+def _ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` stored in ranges of ``order``, numbered from 0 in ``_range``.
 
-def _with_whole_range(df: DataFrame, range_aggs: list[Column]) -> DataFrame:
-    """``df`` with the key range of the whole frame as literal columns, and a constant group ``_all``.
-
-    The range is one row, read once, so no join on a constant key (which Spark
-    would plan as a nested-loop join) is needed.
+    Ranges come from a sample that another run would draw differently, so what
+    follows must read this one result: hence the checkpoint.
     """
-    row = df.agg(*range_aggs).first().asDict()
-    values = {k: F.lit(v).cast("long") if k == "_group_rows" else F.lit(v) for k, v in row.items()}
-    return df.withColumns({"_all": F.lit(0), **values})
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
 def global_rank(
     df: DataFrame,
     group_cols: Sequence[str],
     order_col: str,
-    tie_col: str,
+    tie_cols: str | Sequence[str],
     descending: bool = True,
-    n_buckets: int = 4096,
-    n_sub: int = 256,
     rank_col: str = "rank",
     count_col: str | None = None,
 ) -> DataFrame:
-    """Add a 1-based rank within each group, by ``order_col`` then ``tie_col`` ascending.
+    """Add a 1-based rank within each group, by ``order_col`` then ``tie_cols`` ascending.
 
-    ``order_col`` must be numeric and non-NULL; ``tie_col`` numeric. With
-    ``count_col`` the group's row count is added too.
+    With ``count_col`` the group's row count is added too.
     """
     g = list(group_cols)
-    cols = list(df.columns)
-    key = F.col(order_col)
-    tie = F.col(tie_col)
-    range_aggs = [F.min(order_col).alias("_kmin"), F.max(order_col).alias("_kmax"), F.count(F.lit(1)).alias("_group_rows")]
-    if g:
-        with_bucket = df.join(df.groupBy(*g).agg(*range_aggs), g, "inner")
-    else:
-        with_bucket, g = _with_whole_range(df, range_aggs), ["_all"]
-    bucket = _scaled(key, F.col("_kmin"), F.col("_kmax"), n_buckets)
-    if descending:
-        bucket = F.lit(n_buckets - 1) - bucket
-    with_bucket = with_bucket.withColumn("_b", bucket)
-    per_bucket = with_bucket.groupBy(*g, "_b").agg(
-        F.min(order_col).alias("_bkmin"),
-        F.max(order_col).alias("_bkmax"),
-        F.min(tie_col).alias("_btmin"),
-        F.max(tie_col).alias("_btmax"),
+    key = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    order = [key, *(F.col(c).asc() for c in ([tie_cols] if isinstance(tie_cols, str) else tie_cols))]
+    rows = _ranges(df, [*map(F.col, g), *order])
+    earlier = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*g, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        *g,
+        "_range",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*g)).alias("_group_rows"),
     )
-    rows = with_bucket.join(per_bucket, g + ["_b"], "inner")
-    single = F.col("_bkmin") == F.col("_bkmax")
-    sub = F.when(single, _scaled(tie, F.col("_btmin"), F.col("_btmax"), n_sub)).otherwise(F.lit(0))
-    rows = rows.withColumn("_s", sub)
-    cells = rows.groupBy(*g, "_b", "_s").agg(F.count(F.lit(1)).alias("_cell_rows"))
-    order_cells = Window.partitionBy(*g).orderBy("_b", "_s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = cells.withColumn("_offset", F.coalesce(F.sum("_cell_rows").over(order_cells), F.lit(0))).drop("_cell_rows")
-    rows = rows.join(offsets, g + ["_b", "_s"], "inner")
-    inner_order = [key.desc() if descending else key.asc(), tie.asc()]
-    inner = Window.partitionBy(*g, "_b", "_s").orderBy(*inner_order)
-    ranked = rows.withColumn(rank_col, (F.col("_offset") + F.row_number().over(inner)).cast("long"))
-    keep = cols + [rank_col] + ([count_col] if count_col else [])
-    if count_col:
-        ranked = ranked.withColumn(count_col, F.col("_group_rows"))
-    return ranked.select(*keep)
+    place = F.row_number().over(Window.partitionBy(*g, "_range").orderBy(*order))
+    ranked = rows.withColumn("_place", place).join(offsets, [*g, "_range"])
+    added = [(F.col("_offset") + F.col("_place")).cast("long").alias(rank_col)]
+    return ranked.select(*df.columns, *added, *([F.col("_group_rows").alias(count_col)] if count_col else []))
 
 
-def running_total(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_col: str,
-    weight_cols: Sequence[str],
-    n_buckets: int = 4096,
-) -> DataFrame:
+def running_total(df: DataFrame, group_cols: Sequence[str], order_col: str, weight_cols: Sequence[str]) -> DataFrame:
     """For each row, the sums of ``weight_cols`` over rows of its group with a smaller key.
 
     Keys are expected to be distinct within a group (for example a histogram
     over distinct scores). Output columns are named ``<weight>_before``.
     """
     g = list(group_cols)
-    cols = list(df.columns)
-    range_aggs = [F.min(order_col).alias("_kmin"), F.max(order_col).alias("_kmax")]
-    if g:
-        rows = df.join(df.groupBy(*g).agg(*range_aggs), g, "inner")
-    else:
-        rows, g = _with_whole_range(df, range_aggs), ["_all"]
-    rows = rows.withColumn("_b", _scaled(F.col(order_col), F.col("_kmin"), F.col("_kmax"), n_buckets))
-    per_bucket = rows.groupBy(*g, "_b").agg(*[F.sum(w).alias(f"_bsum_{w}") for w in weight_cols])
-    earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *g, "_b", *[F.coalesce(F.sum(f"_bsum_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weight_cols]
-    )
-    rows = rows.join(offsets, g + ["_b"], "inner")
-    inside = Window.partitionBy(*g, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = rows.select(
-        *cols,
-        *[(F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0))).alias(f"{w}_before") for w in weight_cols],
-    )
-    return out
+    rows = _ranges(df, [F.col(c) for c in (*g, order_col)])
+    earlier = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*g, "_range").agg(*[F.sum(w).alias(f"_sum_{w}") for w in weight_cols])
+    offsets = sums.select(*g, "_range", *[F.coalesce(F.sum(f"_sum_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weight_cols])
+    inside = Window.partitionBy(*g, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_in_{w}": F.coalesce(F.sum(w).over(inside), F.lit(0)) for w in weight_cols}
+    totals = [(F.col(f"_off_{w}") + F.col(f"_in_{w}")).alias(f"{w}_before") for w in weight_cols]
+    return rows.withColumns(before).join(offsets, [*g, "_range"]).select(*df.columns, *totals)

@@ -319,7 +319,7 @@ def population_holdout_eval_to(spark: SparkSession, tables_dir: str, out_dir: st
     model = B.fit_boosted(labelled.where(F.col("user_id") % 2 != 0), feats)
     held = labelled.where(F.col("user_id") % 2 == 0)
     scored = checkpointed(B.score(model, held).join(held.select(*KEYS, "label"), KEYS))
-    sweep = checkpointed(metrics.top_k_sweep(scored.withColumn("run_id", F.lit("A")), ["run_id"]))
+    sweep = checkpointed(metrics.top_k_sweep(scored.withColumn("run_id", F.lit("A")), ["run_id"], id_cols=("user_id", "anchor")))
     # The chosen cut-off is one number; every row at or above it is labelled active.
     cutoff = sweep.where(F.col("best") == 1).select("cutoff").first()["cutoff"]
     marked = scored.withColumn("predicted", (F.col("score") >= F.lit(cutoff)).cast("int"))
