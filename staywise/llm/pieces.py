@@ -1,4 +1,4 @@
-"""Token ids of many texts, encoding each distinct piece of text only once per worker.
+"""Token ids of many texts, encoding each distinct piece of text only once per worker and query.
 
 A tokenizer that splits text into words before merging never merges across the
 start of a white-space run, so a text can be cut there and its ids are those of
@@ -12,6 +12,7 @@ import struct
 import unicodedata
 
 import numpy as np
+from pyspark import TaskContext
 
 # A piece ends where a visible character is followed by a blank, tab or line
 # break. Rarer white space stays inside a piece: libraries differ on what counts.
@@ -21,7 +22,7 @@ LATIN_END = 0x250  # letters before it are letters to every version of Unicode
 MEMO_PIECES = 2_500_000
 TEXTS_AT_ONCE = 500
 
-_encoders: dict[str, PieceEncoder] = {}
+_encoders: dict[tuple[str, str | None], PieceEncoder] = {}
 
 
 class _Spaced(Exception):
@@ -103,7 +104,10 @@ class PieceEncoder:
 
 
 def encoder(tokenizer_file: str) -> PieceEncoder:
-    """The worker's encoder for this file; kept between tasks, as its memo is."""
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = PieceEncoder(tokenizer_file)
-    return _encoders[tokenizer_file]
+    """The worker's encoder for this file. Tasks of one query share its memo; the next query starts afresh."""
+    task = TaskContext.get()
+    key = tokenizer_file, task and task.getLocalProperty("spark.sql.execution.id")
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = PieceEncoder(tokenizer_file)
+    return _encoders[key]
