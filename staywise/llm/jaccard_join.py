@@ -1,15 +1,16 @@
 """Exact similarity join of documents on their word shingles, in a metric space.
 
-The Jaccard distance of two shingle sets is a metric, so documents can be dealt
-to regions round pivot documents, and the triangle inequality tells how far
-beyond its region a document must be copied so that no close pair is parted.
-
-Texts without a common shingle are all equally far apart, and no pivot divides
-those. The first regions are therefore single shingles: close documents share
-one of their first few, rarest first. Within such a region pivots are chosen on
-shingle counts over 128 buckets, whose difference never exceeds that of the sets.
-What meets round one pivot is compared on whole sets; large regions are divided
-again round new pivots.
+Close documents share one of their first few shingles, rarest first, so the
+documents of each such shingle are dealt to regions round pivot documents. The
+Jaccard distance is a metric: the triangle inequality tells how far beyond its
+region a document must be copied so that no close pair is parted. Here distances
+are taken on shingle counts over buckets, which never exceed those of the sets.
+
+Regions that share documents are compared as one on whole sets while they are
+small. Where they add up to more, every document is first compared with its
+pivots, in as many tasks as needed, and only documents that this leaves
+unconnected are compared with the others. These meet in pairs of blocks of
+bounded size.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.components import connected_components
@@ -32,9 +33,12 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BUCKETS = 128
+MOST_BUCKETS = 1024
+LOAD = 16  # shingles in a bucket, up to which the counts tell unrelated texts apart
 MEMO_WORDS = 1_000_000
 COMMON_SAMPLE = 2000
 CELL = 1024  # sets up to which a region is joined undivided
+WEIGHT = 2_000_000  # shingles in all sets of such a region
 PIVOTS = 16
 SKETCH = "_set BIGINT, _n BIGINT, _counts BINARY, _prefix ARRAY<BIGINT>"
 
@@ -94,7 +98,10 @@ def _sketch(docs: DataFrame, words: int, least: float) -> DataFrame:
                 at = np.searchsorted(common.value, s)
                 late = common.value[np.minimum(at, len(common.value) - 1)] == s if len(common.value) else np.zeros(len(s), bool)
                 first = np.concatenate([s[~late], s[late]])[: len(s) - math.ceil(least * len(s) - 1e-9) + 1]
-                counts = np.minimum(np.bincount((s % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS), 255)
+                buckets = BUCKETS
+                while buckets < MOST_BUCKETS and len(s) > LOAD * buckets:
+                    buckets *= 2
+                counts = np.minimum(np.bincount((s % np.uint64(buckets)).astype(np.int64), minlength=buckets), 255)
                 digest = np.array(xxhash.xxh3_64_intdigest(s.tobytes()), np.uint64).astype(np.int64).item()
                 rows.append((digest, len(s), counts.astype(np.uint8).tobytes(), first.astype(np.int64)))
             types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
@@ -105,6 +112,28 @@ def _sketch(docs: DataFrame, words: int, least: float) -> DataFrame:
     return docs.mapInArrow(sketch, f"{schema}, {SKETCH}")
 
 
+class _Counts:
+    """Bucket counts of several sets; those over more buckets are folded to compare them with those over fewer."""
+
+    def __init__(self, counts: list[bytes]):
+        self.width = np.array([len(c) for c in counts])
+        self.rows, self.place = {}, {}
+        for width in np.unique(self.width).tolist():
+            at = np.flatnonzero(self.width >= width)
+            folded = [np.frombuffer(counts[i], np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int32) for i in at]
+            self.rows[width], self.place[width] = np.stack(folded), at
+
+    def apart(self, p: int, of: np.ndarray) -> np.ndarray:
+        """Least number of shingles in which set ``p`` and each of the sets ``of`` differ."""
+        out = np.zeros(len(of), np.int64)
+        shared = np.minimum(self.width[of], self.width[p])
+        for width in np.unique(shared).tolist():
+            rows, place, here = self.rows[width], self.place[width], shared == width
+            own = rows[np.searchsorted(place, p)]
+            out[here] = np.abs(rows[np.searchsorted(place, of[here])] - own).sum(axis=1)
+        return out
+
+
 def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Deal the documents of each shingle's region to pivots by their bucket counts.
 
@@ -118,10 +147,10 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
     part = (1 - least) / (1 + least)
 
     def deal(sets, sizes, counts):
-        free = np.ones(len(sets), bool)
+        free, everyone, counts = np.ones(len(sets), bool), np.arange(len(sets)), _Counts(counts)
         while free.any():
             p = int(free.argmax())
-            apart = np.abs(counts - counts[p]).sum(axis=1)
+            apart = counts.apart(p, everyone)
             near = free & (apart <= part * (sizes + sizes[p]))
             free &= ~near
             free[p] = False
@@ -133,7 +162,7 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
             for i in np.flatnonzero(near):  # of the documents around, those that are close to one near the pivot
                 if not len(around):
                     break
-                close = np.abs(counts[around] - counts[i]).sum(axis=1) <= part * (sizes[around] + sizes[i])
+                close = counts.apart(i, around) <= part * (sizes[around] + sizes[i])
                 reached.append(around[close])
                 around = around[~close]
             yield sets[p], sets[np.concatenate([np.flatnonzero(near), *reached])]
@@ -151,7 +180,7 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
         cuts = np.flatnonzero(np.diff(keys)) + 1
         done = len(keys) if batch is None else int(cuts[-1]) if len(cuts) else 0
         sets, sizes = table["_set"].to_numpy(), table["_n"].to_numpy().astype(float)
-        counts = np.frombuffer(b"".join(table["_counts"].to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int32)
+        counts = table["_counts"].to_pylist()
         out = [r for a, b in zip([0, *cuts], [*cuts, len(keys)]) if b <= done for r in deal(sets[a:b], sizes[a:b], counts[a:b])]
         held = table.slice(done).to_batches()
         if out:
@@ -211,29 +240,58 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
-def _groups(docs: DataFrame, words: int, least: float) -> tuple[DataFrame, DataFrame]:
-    """What was found per row (``doc_id, _text_key, _n, component``), and each component's smallest id."""
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    path = work_path(spark, "shingles")
-    keyed = _keyed(docs.select("doc_id", "text"))
-    _sketch(keyed, words, least).drop("text").write.parquet(path)
-    stored = spark.read.parquet(path)
+def _blocks(n: Column, shingles: Column | None = None) -> Column:
+    """Number of blocks for ``n`` sets that hold ``shingles`` together."""
+    load = n / CELL if shingles is None else n / CELL + shingles / WEIGHT
+    return F.ceil(load).cast("bigint")
 
-    sets = stored.filter("_set is not null").select("_set", "_text_key", "_n", "_counts", "_prefix").dropDuplicates(["_set"])
+
+def _meet(rows: DataFrame, region: str, new: Column, known: Column, is_known: Column) -> DataFrame:
+    """``rows`` (``region, _set``) with a ``meeting`` for every two blocks of a region.
+
+    Any two sets of a region are together in a meeting, unless both are known to
+    be connected. ``new`` and ``known`` are the numbers of blocks of either kind.
+    """
+    hashed = F.xxhash64("_set", F.lit("block"))
+    own = F.when(is_known, new + F.pmod(hashed, F.greatest(known, F.lit(1)))).otherwise(F.pmod(hashed, F.greatest(new, F.lit(1))))
+    last = F.when(is_known, new).otherwise(new + known) - 1
+    dealt = rows.withColumns({"_own": own, "_alone": new + known == 1, "_last": last}).filter("_last >= 0")
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), "_last"))).filter("_own <> _other or _alone")
+    meeting = F.xxhash64(region, F.least("_own", "_other"), F.greatest("_own", "_other"))
+    return dealt.withColumn("meeting", meeting).drop("_own", "_other", "_alone", "_last")
+
+
+def _candidates(sets: DataFrame, least: float) -> DataFrame:
+    """``pivot, _set``: regions such that any two close sets are in one together."""
+    held = sets.select("_set", F.explode("_prefix").alias("key"))
+    keys = held.groupBy("key").agg(F.count("*").alias("_times"), F.bit_xor(F.xxhash64("_set")).alias("_who")).filter("_times > 1")
     # Shingles held by the same sets say the same: one of them is enough.
-    of_key, of_group = Window.partitionBy("key"), Window.partitionBy("_times", "_who")
-    groups = (
-        sets.select("_set", F.explode("_prefix").alias("key"))
-        .withColumns({"_times": F.count("*").over(of_key), "_who": F.bit_xor(F.xxhash64("_set")).over(of_key)})
-        .filter("_times > 1")
-        .withColumn("_first", F.min("key").over(of_group))
-        .filter("key = _first")
-        .select("key", "_set")
-    )
-    dealt = groups.join(sets.select("_set", "_n", "_counts"), "_set").repartition("key")
+    keys = keys.groupBy("_times", "_who").agg(F.min("key").alias("key"))
+    dealt = held.join(keys, "key").select("key", "_set").join(sets.select("_set", "_n", "_counts"), "_set").repartition("key")
     dealt = dealt.sortWithinPartitions("key", F.xxhash64("_set")).select("key", "_set", "_n", "_counts")
-    regions = dealt.mapInArrow(lambda rows: _regions(rows, least), "pivot BIGINT, _set BIGINT")
+    return dealt.mapInArrow(lambda rows: _regions(rows, least), "pivot BIGINT, _set BIGINT").distinct()
+
+
+def _linked_to_pivots(regions: DataFrame, whole: DataFrame, least: float) -> DataFrame:
+    """``a, b``: the pairs of pivot and set in ``regions`` that are close, by their whole sets."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = []
+            for own, other in zip(batch["own"], batch["other"]):
+                a, b = np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                close.append(100 * common >= round(100 * least) * (len(a) + len(b) - common))
+            yield pa.RecordBatch.from_arrays([batch["pivot"], batch["_set"]], ["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    pairs = regions.filter("pivot <> _set").select("pivot", "_set").join(whole.select("_set", F.col("shingles").alias("own")), "_set")
+    pairs = pairs.join(whole.select(F.col("_set").alias("pivot"), F.col("shingles").alias("other")), "pivot")
+    return pairs.select("pivot", "_set", "own", "other").mapInArrow(compare, "a BIGINT, b BIGINT")
+
+
+def _links(keyed: DataFrame, sets: DataFrame, words: int, least: float) -> DataFrame:
+    """``a, b``: pairs of close sets that connect all sets connected by close pairs."""
+    spark = keyed.sparkSession
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
@@ -246,13 +304,51 @@ def _groups(docs: DataFrame, words: int, least: float) -> tuple[DataFrame, DataF
         links = list(close_links([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], least))
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
-    # Regions that share documents become one, so that each whole set travels once.
-    merged = connected_components(regions.toDF("a", "b")).toDF("_set", "region")
-    wanted = merged.join(sets.select("_set", "_text_key"), "_set")
-    texts = keyed.select("_text_key", "text").join(wanted, "_text_key").dropDuplicates(["_text_key"]).select("region", "_set", "text")
-    whole = texts.mapInArrow(whole_sets, "region BIGINT, _set BIGINT, shingles BINARY")
-    links = whole.groupBy("region").applyInArrow(join_region, "a BIGINT, b BIGINT")
-    roots = connected_components(links).select(F.col("node").alias("_node"), "root")
+    def read_whole(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.join(sets.select("_set", "_text_key"), "_set")
+        texts = keyed.select("_text_key", "text").join(wanted, "_text_key").dropDuplicates(["_text_key"]).select("region", "_set", "text")
+        return texts.mapInArrow(whole_sets, "region BIGINT, _set BIGINT, shingles BINARY")
+
+    def join_all(whole: DataFrame) -> DataFrame:
+        return whole.groupBy("region").applyInArrow(join_region, "a BIGINT, b BIGINT")
+
+    regions = _candidates(sets, least).checkpoint()
+    # Regions that share documents are joined as one while they are small, so that each whole set travels once.
+    merged = connected_components(regions.toDF("a", "b")).toDF("_set", "region").join(sets.select("_set", "_n"), "_set")
+    blocks = merged.groupBy("region").agg(_blocks(F.count("*"), F.sum("_n")).alias("_blocks"))
+    merged = merged.join(blocks, "region").checkpoint()
+    links = join_all(read_whole(merged.filter("_blocks = 1").select("_set", "region")))
+    large = merged.filter("_blocks > 1").select("_set", "region", "_n")
+    if large.isEmpty():
+        return links
+
+    path = work_path(spark, "whole-sets")
+    read_whole(large.select("_set", "region")).select("_set", "shingles").write.parquet(path)
+    whole = spark.read.parquet(path)
+    regions = regions.join(large.select("_set", "_n"), "_set")
+    to_pivots = _linked_to_pivots(regions, whole, least).checkpoint()
+    roots = connected_components(to_pivots)
+    regions = regions.join(roots.toDF("_set", "_root"), "_set", "left").join(roots.toDF("pivot", "_pivot_root"), "pivot", "left")
+    known = F.coalesce(F.col("_root") == F.col("_pivot_root"), F.col("_set") == F.col("pivot"))
+    regions = regions.select("pivot", "_set", "_n", known.alias("_known"))
+    new, old = (_blocks(F.count_if(c), F.coalesce(F.sum(F.when(c, F.col("_n"))), F.lit(0))) for c in (~F.col("_known"), F.col("_known")))
+    sizes = regions.groupBy("pivot").agg(new.alias("_new"), old.alias("_old")).filter("_new > 0")
+    met = _meet(regions.join(sizes, "pivot"), "pivot", F.col("_new"), F.col("_old"), F.col("_known"))
+    rest = met.select(F.col("meeting").alias("region"), "_set").join(whole, "_set").select("region", "_set", "shingles")
+    return links.union(to_pivots).union(join_all(rest))
+
+
+def _groups(docs: DataFrame, words: int, least: float) -> tuple[DataFrame, DataFrame]:
+    """What was found per row (``doc_id, _text_key, _n, component``), and each component's smallest id."""
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = work_path(spark, "shingles")
+    keyed = _keyed(docs.select("doc_id", "text"))
+    _sketch(keyed, words, least).drop("text").write.parquet(path)
+    stored = spark.read.parquet(path)
+
+    sets = stored.filter("_set is not null").select("_set", "_text_key", "_n", "_counts", "_prefix").dropDuplicates(["_set"])
+    roots = connected_components(_links(keyed, sets, words, least)).select(F.col("node").alias("_node"), "root")
     found = stored.select("doc_id", "_text_key", "_n", "_set").join(roots, F.col("_set") == F.col("_node"), "left")
     found = found.select("doc_id", "_text_key", "_n", F.coalesce("root", "_set").alias("component"))
     return found, found.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -185,6 +185,47 @@ def test_large_regions_are_divided_without_losing_links(monkeypatch):
     assert all(roots[a] == roots[b] for a, b in map(tuple, linked)) and {i for p in linked for i in p} == set(roots)
 
 
+def lowest_linked(texts: list[str], words: int, percent: int) -> dict[int, int]:
+    sets = [{tuple(t.split()[k : k + words]) for k in range(len(t.split()) - words + 1)} for t in texts]
+    linked = [[j for j, b in enumerate(sets) if 100 * len(a & b) >= percent * len(a | b)] for a in sets]
+    low = list(range(len(sets)))
+    while (new := [min(low[j] for j in js) for js in linked]) != low:
+        low = new
+    return dict(enumerate(low))
+
+
+def test_large_families_are_joined_in_bounded_meetings(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL", 10)
+    largest, meet = [], jaccard_join._meet
+
+    def watched(*args):
+        met = meet(*args)
+        largest.append(met.groupBy("meeting").count().agg(F.max("count")).first()[0])
+        return met
+
+    monkeypatch.setattr(jaccard_join, "_meet", watched)
+    rng = np.random.default_rng(12)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for i in range(150):  # some copies are linked with the base only through others, some with none
+        words = list(base)
+        for at in rng.choice(150, int(rng.integers(0, 7)), replace=False):
+            words[at] = f"new{i}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    got = dict(jaccard_join.near_copies(rows).select("doc_id", "component_id").collect())
+    expected = lowest_linked(texts, 5, 80)
+    assert got == expected and 1 < len(set(expected.values())) < 100
+    assert len(largest) == 1 and max(largest) < 50  # two blocks of about 10 sets each
+
+
+def test_long_unrelated_texts_with_a_common_passage_are_told_apart(spark):
+    rng = np.random.default_rng(13)
+    passage = " ".join(f"p{i}" for i in range(50))
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 1 << 40, 8000)) + " " + passage for _ in range(12)]
+    docs = jaccard_join._keyed(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"))
+    assert jaccard_join._candidates(jaccard_join._sketch(docs, 4, 0.85), 0.85).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (102, 101), (5, 5)]
     got = dict(connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect())
