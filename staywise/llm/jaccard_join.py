@@ -9,8 +9,8 @@ are taken on shingle counts over buckets, which never exceed those of the sets.
 Regions that share documents are compared as one on whole sets while they are
 small. Where they add up to more, every document is first compared with its
 pivots, in as many tasks as needed, and only documents that this leaves
-unconnected are compared with the others. These meet in pairs of blocks of
-bounded size.
+unconnected are compared with the others. No task ever holds more than two blocks
+of a shingle's or a pivot's documents: each block meets each other one by itself.
 """
 
 from __future__ import annotations
@@ -267,7 +267,9 @@ def _candidates(sets: DataFrame, least: float) -> DataFrame:
     keys = held.groupBy("key").agg(F.count("*").alias("_times"), F.bit_xor(F.xxhash64("_set")).alias("_who")).filter("_times > 1")
     # Shingles held by the same sets say the same: one of them is enough.
     keys = keys.groupBy("_times", "_who").agg(F.min("key").alias("key"))
-    dealt = held.join(keys, "key").select("key", "_set").join(sets.select("_set", "_n", "_counts"), "_set").repartition("key")
+    none = F.lit(0).cast("bigint")
+    met = _meet(held.join(keys, "key").select("key", "_set", "_times"), "key", _blocks(F.col("_times")), none, F.lit(False))
+    dealt = met.select(F.col("meeting").alias("key"), "_set").join(sets.select("_set", "_n", "_counts"), "_set").repartition("key")
     dealt = dealt.sortWithinPartitions("key", F.xxhash64("_set")).select("key", "_set", "_n", "_counts")
     return dealt.mapInArrow(lambda rows: _regions(rows, least), "pivot BIGINT, _set BIGINT").distinct()
 

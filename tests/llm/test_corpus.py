@@ -215,7 +215,7 @@ def test_large_families_are_joined_in_bounded_meetings(spark, monkeypatch):
     got = dict(jaccard_join.near_copies(rows).select("doc_id", "component_id").collect())
     expected = lowest_linked(texts, 5, 80)
     assert got == expected and 1 < len(set(expected.values())) < 100
-    assert len(largest) == 1 and max(largest) < 50  # two blocks of about 10 sets each
+    assert len(largest) == 2 and max(largest) < 50  # two blocks of about 10 sets each
 
 
 def test_long_unrelated_texts_with_a_common_passage_are_told_apart(spark):
