@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.llm import hash_forest, host_rules, jaccard_join, katz, mixing, packing, sharding, text_quality, token_cache, token_files
+from staywise.llm import (
+    collocations,
+    divergence,
+    hash_forest,
+    host_rules,
+    jaccard_join,
+    katz,
+    mixing,
+    packing,
+    repeats,
+    sharding,
+    text_quality,
+    token_cache,
+    token_files,
+)
 from staywise.session import ensure_checkpoint_dir, work_path
 
 MAX_CONTEXT = 2048
@@ -103,3 +117,26 @@ def language_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = katz.fit(docs.filter(~held_out), work_path(spark, "language-model"))
     scored = katz.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("bigint")})
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that occur elsewhere too."""
+    docs = _documents(spark, tables).select("doc_id", "text")
+    cut = repeats.remove_repeats(docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, tables))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that mark each source."""
+    return divergence.source_divergences(_documents(spark, tables))
