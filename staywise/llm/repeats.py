@@ -297,7 +297,10 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, hot: int = HOT) -> DataF
 
     _shared_slices(texts, marks, width).write.parquet(f"{path}/slices")
     slices = spark.read.parquet(f"{path}/slices")
-    distinct = slices.select("choice", "digest", F.lit(1).cast("bigint").alias("times"), "slice").withColumn("block", F.pmod("choice", F.lit(blocks)))
+    one = F.lit(1).cast("bigint").alias("times")
+    again = slices.filter("slice is null").groupBy("choice", "digest").agg(F.sum(one).alias("times"), F.lit(None).cast("binary").alias("slice"))
+    distinct = slices.filter("slice is not null").select("choice", "digest", one, "slice").union(again)
+    distinct = distinct.withColumn("block", F.pmod("choice", F.lit(blocks)))
     found = distinct.groupBy("block").applyInArrow(lambda t: _index_block(t, width), "choice BIGINT, digest BIGINT, first BIGINT, last BIGINT")
 
     windows = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
