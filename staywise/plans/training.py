@@ -14,15 +14,15 @@ argument.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.config import ANCHORS, SEED, THRESHOLD, TOP_FRACTION
-from staywise.models import boosting as B
 from staywise.models.folds import random_holdout, stratified_folds
+from staywise.models.grouped_boosting import Fit, Grown, grow_together, score_rows
 from staywise.operators import metrics, scores
 from staywise.operators.reports import importance_report, metric_summary
 from staywise.operators.snapshots import rolling_cohorts
@@ -36,10 +36,14 @@ SCORE_ANCHOR = ANCHORS[-1]
 BAG_SEEDS = tuple(range(2018, 2028))
 KEYS = ["anchor", "user_id"]
 
-# Second booster configuration of the two-model ensemble: shallower, slower, sampled.
-ALT_PARAMS = B.BoostParams(rounds=100, max_depth=3, step_size=0.05, subsampling=0.8, seed=SEED)
+NO_FOLD = -1
+
+# The main booster, and the second one of the two-model ensemble: shallower, slower, sampled.
+MAIN = Fit(NO_FOLD, rounds=100, patience=None)
+ALTERNATIVE = replace(MAIN, depth=3, step=0.05, rows=0.8)
 # Bagging members sample 0.9 of the rows and of the features.
-BAG_PARAMS = B.BoostParams(subsampling=0.9, feature_subset="0.9")
+BAGGED = replace(MAIN, rows=0.9, features=0.9)
+STOPPING = Fit(0)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -62,24 +66,28 @@ def _scoring(table: DataFrame) -> DataFrame:
     return table.where(F.col("anchor") == SCORE_ANCHOR)
 
 
-def _importances(model, features, run_id: str) -> DataFrame:
-    """Importances of one model as (run_id, fold, feature, gain) rows for ``importance_report``."""
-    spark = SparkSession.getActiveSession()
-    rows = [(run_id, 0, name, value) for name, value in B.feature_importances(model, features)]
-    return spark.createDataFrame(rows, "run_id STRING, fold INT, feature STRING, gain DOUBLE")
+def _importances(spark: SparkSession, grown: Grown, run_id: str) -> DataFrame:
+    """Gains of every fit's features as (run_id, fold, feature, gain) rows for ``importance_report``."""
+    gains = [(run_id, i, name, g.importances().get(j, 0.0)) for i, g in enumerate(grown.fits) for j, name in enumerate(grown.features)]
+    return spark.createDataFrame(gains, "run_id STRING, fold INT, feature STRING, gain DOUBLE")
+
+
+def _held_out(rows: DataFrame, is_held: Column) -> DataFrame:
+    """``rows`` with fold 0 for those held out and 1 for the others."""
+    return rows.withColumn("fold", F.when(is_held, 0).otherwise(1))
 
 
 # Scores and selections ---------------------------------------------------------------------
 
 
-def boosted_scores_of(table: DataFrame, features=FT.MAIN_FEATURES, params: B.BoostParams = B.BoostParams()) -> DataFrame:
-    """(user_id, score) of the anchor-31 cohort from a booster fitted on anchors 17 and 24."""
-    model = B.fit_boosted(_train(table), features, params)
-    return B.score(model, _scoring(table), keep=["user_id"])
+def boosted_scores_of(table: DataFrame, features: Sequence[str] = FT.MAIN_FEATURES, fits: Sequence[Fit] = (MAIN,)) -> DataFrame:
+    """(user_id, fit, score) of the anchor-31 cohort from boosters grown on anchors 17 and 24."""
+    grown = grow_together(_train(table).withColumn("fold", F.lit(0)), features, fits)
+    return score_rows(_scoring(table), grown, ["user_id"])
 
 
 def boosted_scores_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    scored = checkpointed(boosted_scores_of(feature_table(spark, tables_dir, 1)))
+    scored = checkpointed(boosted_scores_of(feature_table(spark, tables_dir, 1)).drop("fit"))
     sinks.write_scores(scored, os.path.join(out_dir, "scores"))
     return scored
 
@@ -89,7 +97,7 @@ def boosted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boosted_scores_to(spark, tables_dir, work_path(spark, "boosted_scores"))
 
 
-def run_prediction(spark: SparkSession, tables_dir: str, out_dir: str, folds: int = 10, parallelism: int = 10) -> DataFrame:
+def run_prediction(spark: SparkSession, tables_dir: str, out_dir: str, folds: int = 10) -> DataFrame:
     """The whole selection run, with its files; returns the selected users.
 
     Writes the labelled feature table partitioned by anchor, the scores with a
@@ -99,11 +107,11 @@ def run_prediction(spark: SparkSession, tables_dir: str, out_dir: str, folds: in
     """
     table = feature_table(spark, tables_dir, 1)
     sinks.write_table(table, os.path.join(out_dir, "features"), partition_by=["anchor"])
-    scored = checkpointed(boosted_scores_of(table))
+    scored = checkpointed(boosted_scores_of(table).drop("fit"))
     sinks.write_scores(scored, os.path.join(out_dir, "scores"))
     selected = scored.where(F.col("score") >= F.lit(THRESHOLD)).select("user_id")
     sinks.write_id_list(selected, os.path.join(out_dir, "selected"))
-    report, importances = cross_validation_report(spark, table, folds=folds, parallelism=parallelism, patience=None)
+    report, importances = cross_validation_report(spark, table, MAIN, folds)
     sinks.write_csv(report, os.path.join(out_dir, "validation"))
     sinks.write_csv(importances, os.path.join(out_dir, "importances"))
     return selected
@@ -116,10 +124,9 @@ def predict_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def two_model_ensemble_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     table = feature_table(spark, tables_dir, 1)
-    first = boosted_scores_of(table, FT.TWO_MODEL_FEATURES, B.BoostParams())
-    second = boosted_scores_of(table, FT.TWO_MODEL_FEATURES, ALT_PARAMS)
-    tag = lambda df, run: df.select(F.lit(run).alias("run_id"), F.lit(SCORE_ANCHOR).alias("anchor"), "user_id", "score")
-    stacked = tag(first, "first").unionByName(tag(second, "second"))
+    scored = boosted_scores_of(table, FT.TWO_MODEL_FEATURES, [MAIN, ALTERNATIVE])
+    run = F.when(F.col("fit") == 0, "first").otherwise("second").alias("run_id")
+    stacked = scored.select(run, F.lit(SCORE_ANCHOR).alias("anchor"), "user_id", "score")
     blended = checkpointed(scores.logit_blend(stacked, "first", ("second",)).select("user_id", "score"))
     sinks.write_scores(blended, os.path.join(out_dir, "scores"))
     return blended
@@ -130,23 +137,9 @@ def two_model_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     return two_model_ensemble_to(spark, tables_dir, work_path(spark, "two_model_ensemble"))
 
 
-def seed_bagging_scores_to(
-    spark: SparkSession, tables_dir: str, out_dir: str, seeds=BAG_SEEDS, parallelism: int = 10
-) -> DataFrame:
-    table = feature_table(spark, tables_dir, 1)
-    train, test = _train(table).cache(), _scoring(table)
-
-    def member(seed: int) -> DataFrame:
-        model = B.fit_boosted(train, FT.MAIN_FEATURES, replace(BAG_PARAMS, seed=seed))
-        return B.score(model, test, keep=["user_id"]).withColumn("seed", F.lit(seed))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        members = list(pool.map(member, seeds))
-    stacked = members[0]
-    for m in members[1:]:
-        stacked = stacked.unionByName(m)
-    averaged = checkpointed(stacked.groupBy("user_id").agg(F.avg("score").alias("score")))
-    train.unpersist()
+def seed_bagging_scores_to(spark: SparkSession, tables_dir: str, out_dir: str, seeds: Sequence[int] = BAG_SEEDS) -> DataFrame:
+    scored = boosted_scores_of(feature_table(spark, tables_dir, 1), fits=[replace(BAGGED, seed=seed) for seed in seeds])
+    averaged = checkpointed(scored.groupBy("user_id").agg(F.avg("score").alias("score")))
     sinks.write_scores(averaged, os.path.join(out_dir, "scores"))
     sinks.write_id_list(averaged.where(F.col("score") >= F.lit(THRESHOLD)), os.path.join(out_dir, "selected"))
     return averaged
@@ -179,16 +172,13 @@ def random_holdout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Validation -----------------------------------------------------------------------------------
 
 
-def early_stopping_fit_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    table = feature_table(spark, tables_dir, 1)
-    train = table.where(F.col("anchor") == TRAIN_ANCHORS[0]).cache()
-    valid = table.where(F.col("anchor") == TRAIN_ANCHORS[1]).cache()
-    fit = B.fit_early_stopping(train, valid, FT.MAIN_FEATURES)
-    best = B.scores_at_round(fit.model, valid, fit.best_round).join(valid.select(*KEYS, "label"), KEYS)
-    sinks.write_scores(best.select("user_id", "score"), os.path.join(out_dir, "validation_scores"))
-    train.unpersist()
-    valid.unpersist()
-    return spark.createDataFrame([(fit.best_round, fit.best_auc, fit.rounds)], "best_round INT, best_auc DOUBLE, rounds INT")
+def early_stopping_fit_to(spark: SparkSession, tables_dir: str, out_dir: str, fit: Fit = STOPPING) -> DataFrame:
+    rows = _held_out(_train(feature_table(spark, tables_dir, 1)), F.col("anchor") == TRAIN_ANCHORS[1])
+    grown = grow_together(rows, FT.MAIN_FEATURES, [fit])
+    sinks.write_scores(score_rows(rows, grown, ["user_id"], held_out=True).drop("fit"), os.path.join(out_dir, "validation_scores"))
+    model = grown.fits[0]
+    best = model.aucs[model.best_round - 1] if model.trees else None
+    return spark.createDataFrame([(model.best_round, best, len(model.trees))], "best_round INT, best_auc DOUBLE, rounds INT")
 
 
 def early_stopping_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,30 +186,28 @@ def early_stopping_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return early_stopping_fit_to(spark, tables_dir, work_path(spark, "early_stopping_fit"))
 
 
-def cross_validation_report(
-    spark: SparkSession,
-    table: DataFrame,
-    params: B.BoostParams = B.BoostParams(),
-    folds: int = 10,
-    parallelism: int = 10,
-    run_id: str = "cv",
-    patience: int | None = 150,
-) -> tuple[DataFrame, DataFrame]:
+def fold_metrics(spark: SparkSession, data: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, Grown]:
+    """Per fit its seed and fold, with AUC, F1 at 0.396 and best round on the rows of ``data`` held out from it, and the models."""
+    grown = grow_together(data, FT.MAIN_FEATURES, fits)
+    scored = score_rows(data, grown, ["label"], held_out=True)
+    counts = {r["fit"]: r for r in metrics.confusion(scored, ["fit"], F.col("score") >= THRESHOLD).collect()}
+    rows = []
+    for i, g in enumerate(grown.fits):
+        tp, wrong = (counts[i]["tp"], counts[i]["fp"] + counts[i]["fn"]) if i in counts else (0, 0)
+        auc = g.aucs[g.best_round - 1] if g.trees else None
+        rows.append((g.fit.seed, g.fit.fold, auc, 2 * tp / (2 * tp + wrong) if tp else 0.0, g.best_round))
+    return spark.createDataFrame(rows, "seed INT, fold INT, auc DOUBLE, f1 DOUBLE, best_round INT"), grown
+
+
+def cross_validation_report(spark: SparkSession, table: DataFrame, fit: Fit = STOPPING, folds: int = 10) -> tuple[DataFrame, DataFrame]:
     """Per-fold (fold, auc, f1, best_round) and importances summed over folds as percentages."""
     data = checkpointed(labelled_folds(table, folds))
-    results = B.cross_validate(data, FT.MAIN_FEATURES, params, folds=folds, parallelism=parallelism, patience=patience)
-    report = spark.createDataFrame(
-        [(r["fold"], r["auc"], r["f1"], r["best_round"]) for r in results], "fold INT, auc DOUBLE, f1 DOUBLE, best_round INT"
-    )
-    gains = spark.createDataFrame(
-        [(run_id, r["fold"], name, value) for r in results for name, value in r["importances"]],
-        "run_id STRING, fold INT, feature STRING, gain DOUBLE",
-    )
-    return report, importance_report(gains)
+    report, grown = fold_metrics(spark, data, [replace(fit, fold=fold) for fold in range(folds)])
+    return report.drop("seed"), importance_report(_importances(spark, grown, "cv"))
 
 
-def cross_validate_boosted_to(spark: SparkSession, tables_dir: str, out_dir: str, parallelism: int = 10) -> DataFrame:
-    report, importances = cross_validation_report(spark, feature_table(spark, tables_dir, 1), parallelism=parallelism)
+def cross_validate_boosted_to(spark: SparkSession, tables_dir: str, out_dir: str, fit: Fit = STOPPING) -> DataFrame:
+    report, importances = cross_validation_report(spark, feature_table(spark, tables_dir, 1), fit)
     sinks.write_csv(importances, os.path.join(out_dir, "importances"))
     summary = metric_summary(report.withColumn("run_id", F.lit("cv")).withColumn("seed", F.lit(SEED)))
     sinks.write_csv(summary, os.path.join(out_dir, "summary"))
@@ -232,25 +220,10 @@ def cross_validate_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_cv_by_seed_to(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str,
-    seeds=BAG_SEEDS,
-    parallelism: int = 10,
-    max_rounds: int = 2000,
-    patience: int = 150,
+    spark: SparkSession, tables_dir: str, out_dir: str, seeds: Sequence[int] = BAG_SEEDS, fit: Fit = replace(STOPPING, rows=0.9, features=0.9)
 ) -> DataFrame:
-    table = feature_table(spark, tables_dir, 1)
-    data = checkpointed(labelled_folds(table, 10)).cache()
-    # Every (seed, fold) fit is independent; one pool keeps all cores busy across seeds.
-    tasks = [(seed, fold) for seed in seeds for fold in range(10)]
-    params = lambda seed: replace(BAG_PARAMS, seed=seed)
-    fit = lambda t: (t[0], B.fold_result(data, t[1], FT.MAIN_FEATURES, params(t[0]), max_rounds, patience))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        done = list(pool.map(fit, tasks))
-    data.unpersist()
-    rows = [(seed, r["fold"], r["auc"], r["f1"], r["best_round"]) for seed, r in done]
-    results = spark.createDataFrame(rows, "seed INT, fold INT, auc DOUBLE, f1 DOUBLE, best_round INT")
+    data = checkpointed(labelled_folds(feature_table(spark, tables_dir, 1), 10))
+    results, _ = fold_metrics(spark, data, [replace(fit, seed=seed, fold=fold) for seed in seeds for fold in range(10)])
     sinks.write_csv(metric_summary(results.withColumn("run_id", F.lit("bagging"))), os.path.join(out_dir, "summary"))
     return results
 
@@ -260,45 +233,32 @@ def repeated_cv_by_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_cv_by_seed_to(spark, tables_dir, work_path(spark, "repeated_cv_by_seed"))
 
 
-def out_of_fold_scores(spark: SparkSession, tables_dir: str, k: int = 10, parallelism: int = 10) -> DataFrame:
-    """Every labelled row scored by two boosters fitted on the folds that exclude it."""
-    table = feature_table(spark, tables_dir, 1)
-    data = checkpointed(labelled_folds(table, k)).cache()
-
-    def fold_scores(fold: int) -> DataFrame:
-        train, held = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
-        first = B.score(B.fit_boosted(train, FT.MAIN_FEATURES, B.BoostParams()), held).withColumnRenamed("score", "predict1")
-        second = B.score(B.fit_boosted(train, FT.MAIN_FEATURES, ALT_PARAMS), held).withColumnRenamed("score", "predict2")
-        return held.select(*KEYS, "label").join(first, KEYS).join(second, KEYS)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(fold_scores, range(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = checkpointed(out)
-    data.unpersist()
-    return out
+def out_of_fold_scores(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Every labelled row scored by two boosters grown on the folds that exclude it."""
+    data = checkpointed(labelled_folds(feature_table(spark, tables_dir, 1), k))
+    grown = grow_together(data, FT.MAIN_FEATURES, [replace(fit, fold=fold) for fit in (MAIN, ALTERNATIVE) for fold in range(k)])
+    scored = score_rows(data, grown, [*KEYS, "label"], held_out=True).groupBy(*KEYS, "label")
+    return checkpointed(
+        scored.agg(F.max(F.when(F.col("fit") < k, F.col("score"))).alias("predict1"), F.max(F.when(F.col("fit") >= k, F.col("score"))).alias("predict2"))
+    )
 
 
-def temporal_holdout_eval_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def temporal_holdout_eval_to(spark: SparkSession, tables_dir: str, out_dir: str, fit: Fit = STOPPING) -> DataFrame:
     table = feature_table(spark, tables_dir, 2)
     feats = [c for c in table.columns if c not in ("anchor", "user_id", "label") and c not in FT.V2_DROPPED]
-    train = table.where(F.col("anchor") == TRAIN_ANCHORS[0]).cache()
-    valid = table.where(F.col("anchor") == TRAIN_ANCHORS[1]).cache()
-    fit = B.fit_early_stopping(train, valid, feats)
-    scored = B.scores_at_round(fit.model, valid, fit.best_round).withColumn("run_id", F.lit("holdout"))
+    rows = _held_out(_train(table), F.col("anchor") == TRAIN_ANCHORS[1])
+    grown = grow_together(rows, feats, [fit])
+    scored = score_rows(rows, grown, KEYS, held_out=True).withColumn("run_id", F.lit("holdout"))
     predicted = scores.top_fraction(scored, TOP_FRACTION, ["run_id", "anchor"])
-    joined = checkpointed(predicted.join(valid, KEYS))
+    joined = checkpointed(predicted.drop("fit").join(rows.drop("fold"), KEYS))
     wrong = joined.where(F.col("predicted") != F.col("label")).drop("run_id")
     sinks.write_csv(wrong, os.path.join(out_dir, "misclassified"))
-    sinks.write_csv(importance_report(_importances(fit.model, feats, "holdout")), os.path.join(out_dir, "importances"))
+    sinks.write_csv(importance_report(_importances(spark, grown, "holdout")), os.path.join(out_dir, "importances"))
     counts = metrics.confusion(joined, [], F.col("predicted") == 1)
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    train.unpersist()
-    valid.unpersist()
+    best = grown.fits[0]
     return counts.select(
-        F.lit(fit.best_auc).alias("auc"),
+        F.lit(best.aucs[best.best_round - 1] if best.trees else None).cast("double").alias("auc"),
         F.try_divide(tp.cast("double"), (tp + fp).cast("double")).alias("precision"),
         F.try_divide(tp.cast("double"), (tp + fn).cast("double")).alias("recall"),
         metrics.f1_expr(tp, fp, fn).alias("f1"),
@@ -314,18 +274,17 @@ def temporal_holdout_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
 def population_holdout_eval_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     table = feature_table(spark, tables_dir, 3)
     feats = [c for c in table.columns if c not in ("anchor", "user_id", "label") and c not in FT.V3_DROPPED]
-    labelled = _train(table)
     # Two user populations: B (odd ids) trains, A (even ids) validates.
-    model = B.fit_boosted(labelled.where(F.col("user_id") % 2 != 0), feats)
-    held = labelled.where(F.col("user_id") % 2 == 0)
-    scored = checkpointed(B.score(model, held).join(held.select(*KEYS, "label"), KEYS))
+    labelled = _held_out(_train(table), F.col("user_id") % 2 == 0)
+    grown = grow_together(labelled, feats, [replace(MAIN, fold=0)])
+    scored = checkpointed(score_rows(labelled, grown, [*KEYS, "label"], held_out=True).drop("fit"))
     sweep = checkpointed(metrics.top_k_sweep(scored.withColumn("run_id", F.lit("A")), ["run_id"], id_cols=("user_id", "anchor")))
     # The chosen cut-off is one number; every row at or above it is labelled active.
     cutoff = sweep.where(F.col("best") == 1).select("cutoff").first()["cutoff"]
     marked = scored.withColumn("predicted", (F.col("score") >= F.lit(cutoff)).cast("int"))
     wrong = marked.where(F.col("predicted") != F.col("label"))
-    sinks.write_csv(wrong.join(held, KEYS + ["label"]), os.path.join(out_dir, "misclassified"))
-    sinks.write_csv(importance_report(_importances(model, feats, "population")), os.path.join(out_dir, "importances"))
+    sinks.write_csv(wrong.join(labelled.drop("fold"), KEYS + ["label"]), os.path.join(out_dir, "misclassified"))
+    sinks.write_csv(importance_report(_importances(spark, grown, "population")), os.path.join(out_dir, "importances"))
     return sweep.select("k", "f1", "best")
 
 
