@@ -256,7 +256,7 @@ def _remove(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
         removed, kept = [], []
-        for text, found in zip(batch["_bytes"].to_pylist(), batch["_found"].to_pylist()):
+        for text, found in zip(batch["text"].cast(pa.binary()).fill_null(b"").to_pylist(), batch["_found"].to_pylist()):
             runs: list[list[int]] = []
             for window in sorted((f["first"], f["last"]) for f in found or ()):
                 if runs and window[0] <= runs[-1][1]:
@@ -267,7 +267,7 @@ def _remove(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             kept.append(b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
             removed.append([{"start": a, "end": b} for a, b in runs])
         added = {"removed": pa.array(removed, pa.list_(span)), "kept": pa.array(kept, pa.binary())}
-        columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n not in ("_bytes", "_found")}
+        columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != "_found"}
         yield pa.RecordBatch.from_pydict(columns | added)
 
 
@@ -306,6 +306,6 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, hot: int = HOT) -> DataF
     windows = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
     of_text = slices.drop("slice").join(found, ["choice", "digest"]).groupBy("_id", "_text").agg(F.collect_list(windows).alias("_found"))
     rest = docs.drop("removed", "kept")
-    rows = rest.withColumns(who | {"_bytes": text.cast("binary")}).join(of_text, ["_id", "_text"], "left").drop("_id", "_text")
+    rows = rest.withColumns(who).join(of_text, ["_id", "_text"], "left").drop("_id", "_text")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
     return rows.mapInArrow(lambda b: _remove(b, width), f"{schema}, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY")
