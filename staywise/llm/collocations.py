@@ -142,7 +142,7 @@ def candidates(docs: DataFrame, least: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), lang, phrase], ["run", "lang", "phrase"])
 
     spelt = docs.mapInArrow(spell, f"run BIGINT, {PHRASE}")
-    return spelt.join(frequent, "run", "left_semi").select("lang", "phrase").distinct()
+    return spelt.dropDuplicates(["run"]).join(frequent, "run", "left_semi").select("lang", "phrase").distinct()
 
 
 class PhraseTrie:
@@ -176,24 +176,28 @@ class PhraseTrie:
         cell, base_of = np.zeros(nodes, np.int64), np.zeros(nodes, np.int64)
         self.roots = {lang: room + i for i, lang in enumerate(roots)}
         cell[list(roots.values())] = list(self.roots.values())
-        free = room + len(roots)
+        free = reached = room + len(roots)
+        # Large families go one behind the other; those of one child fill the gaps they leave.
         for node, children in sorted(families.items(), key=lambda f: -len(f[1])):
-            codes = np.array(sorted(children))
             while used[free]:
                 free += 1
-            start = free
+            start = free if len(children) == 1 else max(free, reached)
+            if start + 2 * room + 1024 > len(used):
+                used = np.concatenate([used, np.zeros(len(used) + 2 * room + 1024, bool)])
+            if len(children) == 1:
+                ((code, child),) = children.items()
+                used[free], base_of[node], cell[child] = True, free - code, free
+                continue
+            codes = np.array(sorted(children))
             while True:
-                if start + 2 * room + 1024 > len(used):
-                    used = np.concatenate([used, np.zeros(len(used) + 2 * room + 1024, bool)])
-                if len(codes) == 1:
-                    base = start - codes[0]
-                    break
                 bases = start + np.flatnonzero(~used[start : start + 1024]) - codes[0]
                 fits = bases[~used[bases[:, None] + codes].any(axis=1)]
                 if len(fits):
-                    base = fits[0]
+                    base, reached = fits[0], start
                     break
                 start += 1024
+                if start + 2 * room + 1024 > len(used):
+                    used = np.concatenate([used, np.zeros(len(used) + 2 * room + 1024, bool)])
             used[base + codes] = True
             base_of[node] = base
             cell[[children[c] for c in codes.tolist()]] = base + codes
