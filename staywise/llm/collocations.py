@@ -32,7 +32,7 @@ BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 LETTERS = letter_table(b" \t" + BREAKS)
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 MARKS = 1 << 26
-MOST_PHRASES = 300_000
+MOST_PHRASES = 150_000
 MOST_GRAMS = 8_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PHRASE = "lang STRING, phrase BINARY"
