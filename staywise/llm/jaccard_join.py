@@ -1,7 +1,11 @@
 """Exact similarity join of documents on their word shingles, in a metric space.
 
-Close documents share one of their first few shingles, rarest first, so the
-documents of each such shingle are dealt to regions round pivot documents. The
+Close documents share one of their first few shingles, rarest first. A few leaders
+of each such shingle, drawn alike for all shingles, are compared with its other
+documents first, which connects most of a family of near copies at a few links a
+document. Shingles whose documents are all connected by then are done with.
+
+The documents of each other shingle are dealt to regions round pivot documents. The
 Jaccard distance is a metric: the triangle inequality tells how far beyond its
 region a document must be copied so that no close pair is parted. Here distances
 are taken on shingle counts over buckets, which never exceed those of the sets.
@@ -40,6 +44,8 @@ COMMON_SAMPLE = 2000
 CELL = 1024  # sets up to which a region is joined undivided
 WEIGHT = 2_000_000  # shingles in all sets of such a region
 PIVOTS = 16
+LEADERS = 3  # documents of a shingle that all others of it are compared with first
+FEW = 500_000  # rows of a few numbers, up to which they are sent to every task
 SKETCH = "_set BIGINT, _n BIGINT, _counts BINARY, _prefix ARRAY<BIGINT>"
 
 
@@ -142,12 +148,27 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
     at most ``part`` of their sizes' sum. For any document close to one near the
     pivot, the triangle inequality bounds the distance by the sum of two such
     parts; of the documents within that bound, those that are close to one near the
-    pivot join its region.
+    pivot join its region. Of documents that have one root already, only those close
+    to others of the region are of use there, and a region with one root is of none.
+
+    Regions of a shingle that overlap so much that they add up to over twice their
+    documents become one, named after its first document. Other shingles of the same
+    family name theirs alike, so its documents do not gather ever more regions.
     """
     part = (1 - least) / (1 + least)
 
-    def deal(sets, sizes, counts):
-        free, everyone, counts = np.ones(len(sets), bool), np.arange(len(sets)), _Counts(counts)
+    def close_to(some, of, sizes, counts):
+        found = [of[:0]]
+        for i in some:
+            if not len(of):
+                break
+            close = counts.apart(i, of) <= part * (sizes[of] + sizes[i])
+            found.append(of[close])
+            of = of[~close]
+        return np.concatenate(found)
+
+    def deal(sets, sizes, counts, roots):
+        free, everyone, counts, regions = np.ones(len(sets), bool), np.arange(len(sets)), _Counts(counts), []
         while free.any():
             p = int(free.argmax())
             apart = counts.apart(p, everyone)
@@ -158,14 +179,19 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
                 continue
             near[p] = True
             around = np.flatnonzero(~near & (apart <= part * (sizes + sizes[p] + 2 * np.minimum(sizes, sizes[p]) / least) + 1e-6))
-            reached = []
-            for i in np.flatnonzero(near):  # of the documents around, those that are close to one near the pivot
-                if not len(around):
-                    break
-                close = counts.apart(i, around) <= part * (sizes[around] + sizes[i])
-                reached.append(around[close])
-                around = around[~close]
-            yield sets[p], sets[np.concatenate([np.flatnonzero(near), *reached])]
+            near = np.flatnonzero(near)
+            members = np.concatenate([near, close_to(near, around, sizes, counts)])
+            _, root, times = np.unique(roots[members], return_inverse=True, return_counts=True)
+            if len(times) > 1:
+                settled = root == times.argmax()
+                others = members[~settled]
+                members = np.concatenate([others, close_to(others, members[settled], sizes, counts)])
+                if len(members) > 1:
+                    regions.append((p, members))
+        together = np.unique(np.concatenate([everyone[:0], *(m for _, m in regions)]))
+        if sum(len(m) for _, m in regions) > 2 * len(together):
+            regions = [(together[0], together)]
+        return [(sets[p], sets[m]) for p, m in regions]
 
     held: list[pa.RecordBatch] = []
     for batch in chain(rows, [None]):
@@ -180,8 +206,9 @@ def _regions(rows: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Record
         cuts = np.flatnonzero(np.diff(keys)) + 1
         done = len(keys) if batch is None else int(cuts[-1]) if len(cuts) else 0
         sets, sizes = table["_set"].to_numpy(), table["_n"].to_numpy().astype(float)
-        counts = table["_counts"].to_pylist()
-        out = [r for a, b in zip([0, *cuts], [*cuts, len(keys)]) if b <= done for r in deal(sets[a:b], sizes[a:b], counts[a:b])]
+        counts, roots = table["_counts"].to_pylist(), table["_root"].to_numpy()
+        groups = [slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(keys)]) if b <= done]
+        out = [r for g in groups for r in deal(sets[g], sizes[g], counts[g], roots[g])]
         held = table.slice(done).to_batches()
         if out:
             pivots = np.repeat([p for p, _ in out], [len(m) for _, m in out])
@@ -261,16 +288,51 @@ def _meet(rows: DataFrame, region: str, new: Column, known: Column, is_known: Co
     return dealt.withColumn("meeting", meeting).drop("_own", "_other", "_alone", "_last")
 
 
-def _candidates(sets: DataFrame, least: float) -> DataFrame:
-    """``pivot, _set``: regions such that any two close sets are in one together."""
-    held = sets.select("_set", F.explode("_prefix").alias("key"))
+def _few(rows: DataFrame) -> DataFrame:
+    """``rows``, stored, which the next join sends to every task only if they are counted to be few."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= FEW else rows
+
+
+def _shared(sets: DataFrame) -> DataFrame:
+    """``key, _set, _n, _times``: the sets that begin with each shingle that several begin with."""
+    held = sets.select("_set", "_n", F.explode("_prefix").alias("key"))
     keys = held.groupBy("key").agg(F.count("*").alias("_times"), F.bit_xor(F.xxhash64("_set")).alias("_who")).filter("_times > 1")
     # Shingles held by the same sets say the same: one of them is enough.
     keys = keys.groupBy("_times", "_who").agg(F.min("key").alias("key"))
+    return held.join(keys, "key").select("key", "_set", "_n", "_times")
+
+
+def _near_leaders(shared: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """``pivot, _set``: the leaders of each shingle with its other sets, where the counts allow them to be close."""
+    part = (1 - least) / (1 + least)
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["_n"].to_numpy() + batch["_pivot_n"].to_numpy()
+            pairs = zip(batch["_counts"].to_pylist(), batch["_pivot_counts"].to_pylist())
+            apart = np.array([_Counts([*pair]).apart(0, np.array([1]))[0] for pair in pairs])
+            yield batch.select(["pivot", "_set"]).filter(pa.array(apart <= part * sizes))
+
+    drawn = [F.min(F.struct(F.xxhash64("_set", F.lit(i)).alias("draw"), "_set", "_n")) for i in range(LEADERS)]
+    leaders = shared.groupBy("key").agg(F.array(*drawn).alias("_leaders"))
+    met = shared.join(leaders, "key").select("_set", "_n", F.explode("_leaders").alias("_leader"))
+    alike = F.least("_n", "_leader._n") >= least * F.greatest("_n", "_leader._n") - 1e-6
+    met = met.filter(alike & (F.col("_set") != F.col("_leader._set")))
+    met = met.select(F.least("_set", "_leader._set").alias("pivot"), F.greatest("_set", "_leader._set").alias("_set")).distinct()
+    counts = sets.select("_set", "_n", "_counts")
+    met = met.join(counts, "_set").join(counts.toDF("pivot", "_pivot_n", "_pivot_counts"), "pivot")
+    return met.mapInArrow(close, "pivot BIGINT, _set BIGINT")
+
+
+def _candidates(shared: DataFrame, sets: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """``pivot, _set``: regions such that any two close sets are in one together, unless ``roots`` connects them."""
+    rooted = shared.join(roots, "_set", "left").withColumn("_root", F.coalesce("_root", "_set"))
+    open_ = rooted.groupBy("key").agg(F.min("_root").alias("_low"), F.max("_root").alias("_high")).filter("_low <> _high").select("key")
     none = F.lit(0).cast("bigint")
-    met = _meet(held.join(keys, "key").select("key", "_set", "_times"), "key", _blocks(F.col("_times")), none, F.lit(False))
-    dealt = met.select(F.col("meeting").alias("key"), "_set").join(sets.select("_set", "_n", "_counts"), "_set").repartition("key")
-    dealt = dealt.sortWithinPartitions("key", F.xxhash64("_set")).select("key", "_set", "_n", "_counts")
+    met = _meet(rooted.join(open_, "key").select("key", "_set", "_root", "_times"), "key", _blocks(F.col("_times")), none, F.lit(False))
+    dealt = met.select(F.col("meeting").alias("key"), "_set", "_root").join(sets.select("_set", "_n", "_counts"), "_set").repartition("key")
+    dealt = dealt.sortWithinPartitions("key", F.xxhash64("_set")).select("key", "_set", "_n", "_counts", "_root")
     return dealt.mapInArrow(lambda rows: _regions(rows, least), "pivot BIGINT, _set BIGINT").distinct()
 
 
@@ -307,29 +369,37 @@ def _links(keyed: DataFrame, sets: DataFrame, words: int, least: float) -> DataF
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
     def read_whole(wanted: DataFrame) -> DataFrame:
-        wanted = wanted.join(sets.select("_set", "_text_key"), "_set")
+        wanted = _few(wanted.join(sets.select("_set", "_text_key"), "_set"))
         texts = keyed.select("_text_key", "text").join(wanted, "_text_key").dropDuplicates(["_text_key"]).select("region", "_set", "text")
         return texts.mapInArrow(whole_sets, "region BIGINT, _set BIGINT, shingles BINARY")
 
     def join_all(whole: DataFrame) -> DataFrame:
         return whole.groupBy("region").applyInArrow(join_region, "a BIGINT, b BIGINT")
 
-    regions = _candidates(sets, least).checkpoint()
+    def stored_sets(wanted: DataFrame) -> DataFrame:
+        path = work_path(spark, "whole-sets")
+        read_whole(wanted.select(F.lit(0).cast("bigint").alias("region"), "_set")).select("_set", "shingles").write.parquet(path)
+        return spark.read.parquet(path)
+
+    shared = _shared(sets).checkpoint()
+    near = _near_leaders(shared, sets, least).checkpoint()
+    led = stored_sets(near.select(F.explode(F.array("pivot", "_set")).alias("_set")).distinct())
+    to_leaders = _linked_to_pivots(near, led, least).checkpoint()
+    regions = _candidates(shared, sets, connected_components(to_leaders).toDF("_set", "_root"), least).checkpoint()
     # Regions that share documents are joined as one while they are small, so that each whole set travels once.
     merged = connected_components(regions.toDF("a", "b")).toDF("_set", "region").join(sets.select("_set", "_n"), "_set")
     blocks = merged.groupBy("region").agg(_blocks(F.count("*"), F.sum("_n")).alias("_blocks"))
     merged = merged.join(blocks, "region").checkpoint()
     links = join_all(read_whole(merged.filter("_blocks = 1").select("_set", "region")))
     large = merged.filter("_blocks > 1").select("_set", "region", "_n")
+    links = links.union(to_leaders)
     if large.isEmpty():
         return links
 
-    path = work_path(spark, "whole-sets")
-    read_whole(large.select("_set", "region")).select("_set", "shingles").write.parquet(path)
-    whole = spark.read.parquet(path)
+    whole = stored_sets(large)
     regions = regions.join(large.select("_set", "_n"), "_set")
     to_pivots = _linked_to_pivots(regions, whole, least).checkpoint()
-    roots = connected_components(to_pivots)
+    roots = connected_components(to_pivots.union(to_leaders))
     regions = regions.join(roots.toDF("_set", "_root"), "_set", "left").join(roots.toDF("pivot", "_pivot_root"), "pivot", "left")
     known = F.coalesce(F.col("_root") == F.col("_pivot_root"), F.col("_set") == F.col("pivot"))
     regions = regions.select("pivot", "_set", "_n", known.alias("_known"))
@@ -377,10 +447,15 @@ def drop_near_copies(docs: DataFrame, words: int = 5, least: float = 0.8) -> Dat
     found, _ = _groups(docs, words, least)
     # Missing ids come last, so a group without any id keeps a row too.
     row = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_text_key")
-    kept = found.filter("component is not null").groupBy("component").agg(F.min(row).alias("_kept")).select("_kept.*")
-    kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("_text_key").alias("_kept_key"))
+    grouped = found.filter("component is not null")
+    kept = grouped.groupBy("component").agg(F.min(row).alias("_kept")).select("component", "_kept.doc_id", "_kept._text_key")
+    rows = grouped.groupBy("component", "doc_id", "_text_key").agg(F.count("*").alias("_rows"))
+    kept = kept.toDF("_kept_in", "_kept_id", "_kept_key")
+    is_kept = (F.col("component") == F.col("_kept_in")) & F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_key") == F.col("_kept_key"))
+    # Most rows stay as they are: only those to drop, and rows that are repeated, are looked up.
+    odd = rows.join(kept, is_kept, "left").filter("_kept_in is null or _rows > 1")
+    odd = _few(odd.select(F.col("doc_id").alias("_odd_id"), F.col("_text_key").alias("_odd_key"), F.col("_kept_in").isNotNull().alias("_repeated")))
+    same = (F.col("_text_key") == F.col("_odd_key")) & F.col("doc_id").eqNullSafe(F.col("_odd_id"))
     keyed = _keyed(docs)
-    same = (F.col("_text_key") == F.col("_kept_key")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
-    one_each = keyed.join(kept, same, "left_semi").dropDuplicates(["_text_key", "doc_id"])
-    wordless = docs.filter(~F.coalesce("text", F.lit("")).rlike(WORD.pattern))
-    return one_each.select(docs.columns).union(wordless.select(docs.columns))
+    once = keyed.join(odd.filter("_repeated"), same, "left_semi").dropDuplicates(["_text_key", "doc_id"])
+    return keyed.join(odd, same, "left_anti").union(once).select(docs.columns)

@@ -223,7 +223,9 @@ def test_long_unrelated_texts_with_a_common_passage_are_told_apart(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     texts = [" ".join(f"w{n}" for n in rng.integers(0, 1 << 40, 8000)) + " " + passage for _ in range(12)]
     docs = jaccard_join._keyed(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"))
-    assert jaccard_join._candidates(jaccard_join._sketch(docs, 4, 0.85), 0.85).count() == 0
+    sets = jaccard_join._sketch(docs, 4, 0.85)
+    no_roots = spark.createDataFrame([], "_set BIGINT, _root BIGINT")
+    assert jaccard_join._candidates(jaccard_join._shared(sets), sets, no_roots, 0.85).count() == 0
 
 
 def test_components_of_a_long_chain(spark):
