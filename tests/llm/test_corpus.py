@@ -273,3 +273,19 @@ def test_language_model_chances_sum_to_one(spark, docs, empty, tmp_path):
     scored = katz.score(docs, model).collect()
     assert len(scored) == len(made_up_rows()) and all(r["score"] < 0 and r["n_known"] == r["n_tokens"] for r in scored)
     assert katz.score(docs, katz.fit(empty, str(tmp_path / "none"))).count() == len(made_up_rows())
+
+
+def test_regions_of_a_family_grow_with_its_size(spark):
+    rng, rows_per_set = np.random.default_rng(4), []
+    for size in (400, 1600):
+        texts = []
+        for _ in range(size):  # copies of one made-up text with a few words changed
+            text = [f"w{i}" for i in range(150)]
+            for at in rng.integers(0, 150, rng.integers(1, 5)):
+                text[at] = f"x{rng.integers(1 << 40)}"
+            texts.append(" ".join(text))
+        docs = jaccard_join._keyed(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"))
+        sets = jaccard_join._sketch(docs, 4, 0.85)
+        no_roots = spark.createDataFrame([], "_set BIGINT, _root BIGINT")
+        rows_per_set.append(jaccard_join._candidates(jaccard_join._shared(sets), sets, no_roots, 0.85).count() / size)
+    assert rows_per_set[1] < 1.5 * rows_per_set[0], rows_per_set
