@@ -289,3 +289,12 @@ def test_regions_of_a_family_grow_with_its_size(spark):
         no_roots = spark.createDataFrame([], "_set BIGINT, _root BIGINT")
         rows_per_set.append(jaccard_join._candidates(jaccard_join._shared(sets), sets, no_roots, 0.85).count() / size)
     assert rows_per_set[1] < 1.5 * rows_per_set[0], rows_per_set
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(3, long), (3, long), (1, long + " more"), (1, long + " more"), (7, "a text of its own"), (7, "a text of its own")]
+    rows += [(None, long), (None, "only without an id"), (8, None), (8, None), (9, " "), (10, "another text by itself here")]
+    kept = jaccard_join.drop_near_copies(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    expected = [(1, long + " more"), (7, "a text of its own"), (None, "only without an id"), (8, None), (8, None), (9, " "), rows[-1]]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
