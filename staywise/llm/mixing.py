@@ -3,8 +3,11 @@
 Each source gets a target number of words. A document's expected copies are its
 source's target over its size; running along the source's documents, their sum
 grows by that much at each one, and a document is taken once for every whole
-number the sum passes. One random offset per source makes the choice fair, and
-going through the documents by length keeps the words taken close to the target.
+number the sum passes. One random offset per source makes the choice fair.
+
+The documents come from the longest to the shortest. A long one, taken or not, moves
+its source's total by much of the target, so after each of the long ones the expected
+copies of all later documents are set anew, from the words that are still to be taken.
 """
 
 from __future__ import annotations
@@ -16,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SALTS = 64
+LARGE = 256  # a text of over one part in so many of its source's target counts as long
+MOST_LARGE = 10_000  # and so does none of under one part in so many of its source, which bounds their number
+LONG_ONES = 1 << 10  # above the class of any length
 CLASS, SALT, TIE = "_mix_class", "_mix_salt", "_mix_tie"
 
 
@@ -49,49 +55,81 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     )
 
 
+def _place_long(sizes: Column, target: Column, source_size: Column, offset: Column, most: int) -> Column:
+    """``copies`` of the long texts of a source, longest first, and what they leave for the others.
+
+    ``left`` is the words still to be taken, ``rest`` the words of the texts still to
+    come, and ``passed`` the sum of expected copies so far. No text is taken that
+    would exceed what is left.
+    """
+    number = "struct<left: double, rest: double, passed: double, copies: array<int>>"
+
+    def place(state: Column, size: Column) -> Column:
+        passed = state["passed"] + F.least(state["left"] / state["rest"], F.lit(float(most)))
+        fits = F.floor(state["left"] / size + 1e-9)
+        copies = F.least(F.floor(passed) - F.floor(state["passed"]), fits, F.lit(most)).cast("int")
+        left = F.greatest(state["left"] - copies * size, F.lit(0.0))
+        return F.struct(left, state["rest"] - size, passed, F.concat(state["copies"], F.array(copies))).cast(number)
+
+    start = F.struct(target, source_size.cast("double"), offset, F.array().cast("array<int>")).cast(number)
+    return F.aggregate(sizes, start, place)
+
+
 def mix_sources(docs: DataFrame, seed: int = 7, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """All rows of ``docs`` with ``size, source_size, target`` and ``copies``, how often the mix takes the row.
 
     ``docs`` needs ``doc_id, text, source``. Rows without a source form one
     source; texts without words have size 0 and may be taken at no cost; repeated
     rows count separately; an empty table stays empty. Columns of those four
-    names are replaced. The same rows and seed give the same copies. A large
+    names are replaced. The same rows and seed give the same copies. A text
+    longer than its source's target is not taken. A large
     source is numbered in groups of similar length, each spread over ``SALTS``
-    parts, so no task holds a source or a length as a whole.
+    parts, so no task holds a source or a length as a whole; of its long texts,
+    which are at most ``MOST_LARGE``, one task sees the sizes.
     """
     sized = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
+    targets = targets.withColumnRenamed("source", "_target_source")
+    long = (F.col("size") * LARGE > F.col("target")) & (F.col("size") * MOST_LARGE > F.col("source_size"))
+    salt = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SALTS))
+    sized = sized.join(targets, F.col("source").eqNullSafe(F.col("_target_source"))).drop("_target_source")
     sized = sized.withColumns(
         {
-            CLASS: F.floor(4 * F.log2(F.col("size") + 1)).cast("int"),
-            SALT: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SALTS)).cast("int"),
+            CLASS: F.when(long, LONG_ONES).otherwise(F.floor(4 * F.log2(F.col("size") + 1))).cast("int"),
+            SALT: F.when(long, 0).otherwise(salt).cast("int"),
             TIE: F.xxhash64("doc_id", "text", F.lit(seed)),
         }
     )
-    groups = sized.groupBy("source", CLASS, SALT).agg(F.count("*").alias("_rows"), F.sum("size").alias("_words"))
-    targets = source_targets(groups.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, max_repeats)
-    earlier = Window.partitionBy("source").orderBy(CLASS, SALT).rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-
-    t = targets.withColumnRenamed("source", "_target_source")
-    g = groups.join(t, F.col("source").eqNullSafe(F.col("_target_source"))).select(
-        F.col("source").alias("_group_source"), F.col(CLASS).alias("_group_class"), F.col(SALT).alias("_group_salt"),
-        "_before", "source_size", "target",
+
+    is_long = F.col(CLASS) == LONG_ONES
+    groups = sized.groupBy("source", "source_size", "target", CLASS, SALT).agg(
+        F.count("*").alias("_rows"), F.sort_array(F.collect_list(F.when(is_long, F.col("size"))), asc=False).alias("_sizes")
+    )
+    whole = Window.partitionBy("source").orderBy(F.col(CLASS).desc(), F.col(SALT))
+    earlier = F.sum(F.when(~is_long, F.col("_rows"))).over(whole.rowsBetween(Window.unboundedPreceding, -1))
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 16)) / float(1 << 16)
+    # The long texts are the first group of their source; without any, the first group places none.
+    placed = F.first(_place_long(F.col("_sizes"), F.col("target"), F.col("source_size"), offset, max_repeats)).over(whole)
+    g = groups.withColumns({"_before": F.coalesce(earlier, F.lit(0)), "_placed": placed}).select(
+        F.col("source").alias("_group_source"), F.col(CLASS).alias("_group_class"), F.col(SALT).alias("_group_salt"), "_before", "_placed"
     )
-    in_group = Window.partitionBy("source", CLASS, SALT).orderBy(TIE)
+
+    in_group = Window.partitionBy("source", CLASS, SALT).orderBy(F.col("size").desc(), TIE)
     same_group = (
         F.col("source").eqNullSafe(F.col("_group_source"))
         & (F.col(CLASS) == F.col("_group_class"))
         & (F.col(SALT) == F.col("_group_salt"))
     )
     place = F.col("_before") + F.col("_place")
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 16)) / float(1 << 16)
-    copies = F.floor(offset + expected * place) - F.floor(offset + expected * (place - 1))
+    passed, left, rest = (F.col(f"_placed.{name}") for name in ("passed", "left", "rest"))
+    expected = F.when(rest > 0, F.least(left / rest, F.lit(float(max_repeats)))).otherwise(0.0)
+    crossed = F.least(F.floor(passed + expected * place) - F.floor(passed + expected * (place - 1)), F.lit(max_repeats))
+    copies = F.when(is_long, F.get("_placed.copies", F.col("_place") - 1)).otherwise(crossed)
     return (
         sized.withColumn("_place", F.row_number().over(in_group))
         .join(g, same_group)
         .withColumn("copies", copies.cast("int"))
-        .drop(CLASS, SALT, TIE, "_place", "_before", "_group_source", "_group_class", "_group_salt")
+        .drop(CLASS, SALT, TIE, "_place", "_before", "_placed", "_group_source", "_group_class", "_group_salt")
     )
 
 

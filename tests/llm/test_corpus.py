@@ -122,6 +122,27 @@ def test_mix_takes_whole_copies_near_the_targets(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_comes_near_the_targets_that_follow_from_the_weights(spark):
+    """Sources a to d of made-up texts: c has one text of half its words, d can give only three times its size."""
+    rng = np.random.default_rng(8)
+    sizes = {"a": rng.integers(1, 400, 300), "b": rng.integers(1, 400, 100), "c": [9000, *rng.integers(1, 300, 60)], "d": rng.integers(1, 40, 50)}
+    rows = [(i, "w " * int(n), s) for i, (s, n) in enumerate((s, n) for s, own in sizes.items() for n in own)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING").repartition(5)).collect()
+    total, full = {s: int(sum(own)) for s, own in sizes.items()}, {}
+    weights = {"a": 5, "b": 2, "c": 1, "d": 5}
+    while True:
+        level = (sum(total.values()) - sum(full.values())) / sum(w for s, w in weights.items() if s not in full)
+        over = {s: 3.0 * total[s] for s, w in weights.items() if s not in full and level * w > 3 * total[s]}
+        if not over:
+            break
+        full |= over
+    for source, weight in weights.items():
+        own = [r for r in mixed if r["source"] == source]
+        assert own[0]["target"] == pytest.approx(full.get(source, level * weight))
+        assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(own[0]["target"], rel=0.01)
+    assert "d" in full and all(0 <= r["copies"] <= 3 for r in mixed)
+
+
 def repeated_words(text: str | None) -> tuple[int, int]:
     words, seen = WORD.findall(text or ""), defaultdict(list)
     for i in range(len(words) - 4):
@@ -230,8 +251,17 @@ def test_long_unrelated_texts_with_a_common_passage_are_told_apart(spark):
 
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (102, 101), (5, 5)]
-    got = dict(connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect())
-    assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100, 102: 100}
+    rows = spark.createDataFrame(edges, "a BIGINT, b BIGINT")
+    for at_once in (0, 1000):
+        got = dict(connected_components(rows, at_once).collect())
+        assert got == {i: 0 for i in range(61)} | {100: 100, 101: 100, 102: 100}
+    assert connected_components(rows.limit(0)).count() == 0
+
+
+def test_one_task_connects_like_many(spark):
+    edges = np.random.default_rng(6).integers(-500, 500, (450, 2)).tolist()
+    rows = spark.createDataFrame(edges, "a BIGINT, b BIGINT")
+    assert sorted(connected_components(rows).collect()) == sorted(connected_components(rows, 0).collect())
 
 
 def test_forest_finds_the_nearest(spark):
