@@ -15,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staywise.session import ensure_checkpoint_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SALTS = 64
 LARGE = 256  # a text of over one part in so many of its source's target counts as long
 MOST_LARGE = 10_000  # and so does none of under one part in so many of its source, which bounds their number
+FEW_SOURCES = 100_000  # up to which the targets are sent to every task
 LONG_ONES = 1 << 10  # above the class of any length
 CLASS, SALT, TIE = "_mix_class", "_mix_salt", "_mix_tie"
 
@@ -89,7 +92,9 @@ def mix_sources(docs: DataFrame, seed: int = 7, weights: tuple[float, ...] = WEI
     """
     sized = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
-    targets = targets.withColumnRenamed("source", "_target_source")
+    ensure_checkpoint_dir(docs.sparkSession)
+    targets = targets.withColumnRenamed("source", "_target_source").checkpoint()
+    targets = F.broadcast(targets) if targets.count() <= FEW_SOURCES else targets
     long = (F.col("size") * LARGE > F.col("target")) & (F.col("size") * MOST_LARGE > F.col("source_size"))
     salt = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SALTS))
     sized = sized.join(targets, F.col("source").eqNullSafe(F.col("_target_source"))).drop("_target_source")
