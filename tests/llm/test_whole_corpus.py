@@ -121,6 +121,16 @@ def test_collocations_are_those_of_a_full_count(spark, monkeypatch, most_phrases
     assert len(expected) > 100 and found == expected
 
 
+def test_a_frequent_phrase_is_spelt_once_however_many_tasks_hold_it(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(collocations, "work_path", lambda spark, name: str(tmp_path / name))
+    texts = [("en", f"the old ship number {i}") for i in range(40)]  # made up: the first four words are in every text
+    counted = collocations.phrase_counts(spark.createDataFrame(texts, "lang STRING, text STRING").repartition(8), least=3)
+    phrases = {r["phrase"]: r["times"] for r in counted.collect()}
+    words = "the old ship number".split()
+    assert phrases == {"": 200} | {" ".join(words[i:j]): 40 for i in range(4) for j in range(i + 1, 5)}
+    assert spark.read.parquet(str(tmp_path / "phrases" / "spelt")).filter("phrase <> ''").count() == 10
+
+
 def test_rare_phrases_and_no_rows_give_no_collocations(spark):
     assert collocations.collocations(table(spark, None)).count() == 0
     assert collocations.collocations(table(spark, ["one two", None])).count() == 0
