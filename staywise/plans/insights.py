@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from staywise.config import ANCHORS, LAST_DAY, THRESHOLD, WINDOW
 from staywise.functions.columns import anchors_covering, day_range_filter
+from staywise.operators import snapshots
 from staywise.operators.metrics import f1_expr, roc_auc
 from staywise.operators.ranking import running_total
-from staywise.operators.snapshots import cohort, launch_labels, rolling_cohorts
+from staywise.operators.snapshots import cohort, launch_labels
 from staywise.plans.features import features_v1
 from staywise.session import work_path
 from staywise.sources.tables import read_logs, read_table
@@ -39,7 +40,7 @@ def _present(score: str = "score") -> Column:
 
 def scored_cohort_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every score with whether its user is in the cohort of its anchor, and the label if so."""
-    cohorts = rolling_cohorts(read_logs(spark, tables_dir)).withColumn("in_cohort", F.lit(True))
+    cohorts = snapshots.rolling_cohorts(read_logs(spark, tables_dir)).withColumn("in_cohort", F.lit(True))
     joined = read_table(spark, tables_dir, "model_scores").join(cohorts, KEYS, "left")
     return joined.select("run_id", *KEYS, "score", F.coalesce("in_cohort", F.lit(False)).alias("in_cohort"), "label")
 
@@ -50,7 +51,7 @@ def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rule selects who acted in the last 7 days or created a video in the whole window.
     """
     anchors, logs = ANCHORS[:2], read_logs(spark, tables_dir)
-    cohorts = rolling_cohorts(logs, anchors)
+    cohorts = snapshots.rolling_cohorts(logs, anchors)
     totals = cohorts.groupBy("anchor").agg(F.count("*").alias("users"), F.sum("label").alias("returned"))
     scores = read_table(spark, tables_dir, "model_scores").filter(F.col("anchor").isin(*anchors))
 
