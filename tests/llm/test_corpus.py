@@ -8,10 +8,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staywise.llm import hash_forest, host_rules, jaccard_join, katz, mixing, packing, sharding, text_quality, token_cache, token_files
+from staywise.llm import hash_forest, host_rules, jaccard_join, katz, mixing, packing, sharding, text_quality, token_cache, token_files, words
 from staywise.llm.components import connected_components
 from staywise.llm.pieces import PieceEncoder
 
@@ -305,6 +306,15 @@ def test_language_model_chances_sum_to_one(spark, docs, empty, tmp_path):
     assert katz.score(docs, katz.fit(empty, str(tmp_path / "none"))).count() == len(made_up_rows())
 
 
+def test_shingles_do_not_depend_on_how_texts_are_cut_into_chunks(monkeypatch):
+    texts = [None, "", " \n", "One two\tTHREE four five", "É x", "one two three FOUR five one two three four"]  # made up
+    whole = [s.tolist() for s in jaccard_join.shingle_sets(pa.array(texts), 4)]
+    monkeypatch.setattr(words, "CHUNK", 12)
+    assert [s.tolist() for s in jaccard_join.shingle_sets(pa.array(texts), 4)] == whole
+    assert [len(s) for s in whole] == [0, 0, 0, 2, 1, 5]
+    assert set(whole[3]) < set(whole[5])
+
+
 def test_regions_of_a_family_grow_with_its_size(spark):
     rng, rows_per_set = np.random.default_rng(4), []
     for size in (400, 1600):
