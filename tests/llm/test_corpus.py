@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -177,6 +178,32 @@ def test_classifier_tells_garbled_text_apart():
     assert text_quality.Scorer(text_quality.train([], [])).score("any") == 0.5
 
 
+def test_scoring_keeps_no_words_and_does_not_depend_on_chunks(monkeypatch):
+    weights = np.random.default_rng(5).normal(0, 3, 1 << 10).astype(np.float32)
+    texts = [None, "", " \n", "a", "a a <b> >x<", "É ñu 漢字 𝄞𝄞𝄞 Sea sea", *(f"w{i} x{i * i}" for i in range(500))]  # made up
+    expected = []
+    for text in texts:
+        buckets, counts = text_quality.document_features(text or "", len(weights), {})
+        expected.append(1 / (1 + np.exp(-(weights[buckets].astype(float) @ counts) / counts.sum())))
+    scorer = text_quality.Scorer(weights)
+    size = len(pickle.dumps(scorer))
+    assert [scorer.score(t or "") for t in texts] == pytest.approx(expected, abs=1e-6)
+    assert len(pickle.dumps(scorer)) == size
+    monkeypatch.setattr(words, "CHUNK", 12)
+    assert scorer.scores(pa.array(texts)) == pytest.approx(expected, abs=1e-6)
+
+
+def test_texts_stay_where_they_are_while_hosts_are_judged(spark, docs, tmp_path):
+    host_rules.measure_rules(docs).write.parquet(str(tmp_path / "measured"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        judged = host_rules.judge_hosts(spark.read.parquet(str(tmp_path / "measured")))
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_similarity_join_equals_all_pairs(spark, docs, empty):
     rng = np.random.default_rng(8)
     texts = [" ".join(rng.choice([f"w{i}" for i in range(500)], 120)) for _ in range(20)]
