@@ -13,6 +13,8 @@ from staywise.llm import host_rules, jaccard_join, mixing, packing, text_quality
 from staywise.llm.queries import tokenizer_path
 from staywise.session import work_path
 
+REMEMBERED = 150_000  # pieces of text: few, as the stages before leave a worker less memory than packing alone has
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the trained classifier rejects."""
@@ -39,7 +41,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), remembered=REMEMBERED)
 
 
 STAGES = [

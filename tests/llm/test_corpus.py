@@ -204,6 +204,14 @@ def test_texts_stay_where_they_are_while_hosts_are_judged(spark, docs, tmp_path)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_encoder_forgets_beyond_its_bound():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(50)]  # made up
+    small = PieceEncoder(path, most=30)
+    assert small.encode(texts) == PieceEncoder(path).encode(texts)
+    assert len(small.memo) <= 30 + 20
+
+
 def test_similarity_join_equals_all_pairs(spark, docs, empty):
     rng = np.random.default_rng(8)
     texts = [" ".join(rng.choice([f"w{i}" for i in range(500)], 120)) for _ in range(20)]
